@@ -15,7 +15,8 @@ _LENIENT_INT = r"^([+-]?[0-9]+)(?:[.][0-9]*)?\z"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # ISO date and time to the second, with an optional Z or +hh:mm offset.
 _ISO_TIMESTAMP = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2})(Z|[+-][0-9]{2}:[0-9]{2})?\z"
-_SEASON_IN_NAME = r"([0-9]{4}-[0-9]{4})"
+# A season such as 2024-2025, as a whole token (not the tail of a longer number).
+_SEASON_IN_NAME = r"(?<![0-9])([0-9]{4}-[0-9]{4})(?![0-9])"
 
 
 def _c(c) -> Column:

@@ -88,7 +88,9 @@ def latest_matches_sql() -> str:
 
 
 def season_of_file_sql(x: str) -> str:
-    return f"NULLIF(regexp_extract(regexp_extract({x}, '[^/]*$', 0), '([0-9]{{4}}-[0-9]{{4}})', 1), '')"
+    """First whole-token yyyy-yyyy in the base name (RE2 has no look-around)."""
+    return (f"NULLIF(regexp_extract(regexp_extract({x}, '[^/]*$', 0), "
+            f"'(?:^|[^0-9])([0-9]{{4}}-[0-9]{{4}})(?:[^0-9]|$)', 1), '')")
 
 
 FINISHED_SQL = "match_status IN ('Match Finished', 'FT') AND home_score IS NOT NULL AND away_score IS NOT NULL"
@@ -100,3 +102,15 @@ TYPED_CTES = (
     f"ts AS ({typed_sql('stats')}), "
     f"lm AS ({latest_matches_sql()})"
 )
+
+
+def once_per_sql(source: str, key: str, feed: str) -> str:
+    """One row per ``key`` from ``source``: greatest source_file, then greatest row."""
+    cols = [c for c in typed_columns(feed) if c != "source_file"]
+    order = ", ".join(["source_file DESC NULLS LAST"] + [f"{c} DESC NULLS LAST" for c in cols])
+    return (f"SELECT * EXCLUDE (rn_) FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS rn_ "
+            f"FROM ({source}) WHERE {key} IS NOT NULL) WHERE rn_ = 1")
+
+
+# Counted matches: the current record of each finished match, with its season.
+COUNTED_CTE = f"cm AS (SELECT *, {season_of_file_sql('source_file')} AS season FROM lm WHERE {FINISHED_SQL})"

@@ -26,11 +26,11 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "<null>"
-        return f"{v:.9g}"
+        return f"{v:.6g}"
     if isinstance(v, bool):
         return str(v)
     if isinstance(v, int):
-        return f"{float(v):.9g}"
+        return f"{float(v):.6g}"
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
