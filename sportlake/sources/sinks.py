@@ -105,6 +105,8 @@ def register_external_table(spark: SparkSession, table: str, path: str) -> DataF
 
     The table is external, so dropping it keeps the files.
     """
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType.upper() == "VIEW":
+        spark.sql(f"DROP VIEW {table}")
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
     return spark.table(table)
