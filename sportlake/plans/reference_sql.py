@@ -63,12 +63,12 @@ _KIND = {
 }
 
 
-def typed_sql(feed: str, dedup: bool | None = None, keys: bool = True) -> str:
-    """SELECT typing one feed table as its loader does (without ``ingested_at``)."""
+def typed_sql(feed: str, dedup: bool | None = None, keys: bool = True, source: str | None = None) -> str:
+    """SELECT typing one feed table (or ``source``) as its loader does, without ``ingested_at``."""
     spec = SPECS[feed]
     cols = ", ".join(f"{_KIND[kind](r)} AS {col}" for r, col, kind in spec.fields)
     distinct = spec.dedup if dedup is None else dedup
-    inner = f"SELECT {'DISTINCT ' if distinct else ''}{cols}, source_file FROM {FEED_TABLES[feed]}"
+    inner = f"SELECT {'DISTINCT ' if distinct else ''}{cols}, source_file FROM {source or FEED_TABLES[feed]}"
     if keys and spec.keys:
         cond = " AND ".join(f"{k} IS NOT NULL" for k in spec.keys)
         return f"SELECT * FROM ({inner}) WHERE {cond}"
