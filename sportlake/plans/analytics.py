@@ -76,7 +76,7 @@ def goal_incidents(timeline: DataFrame, details=GOAL_DETAILS) -> DataFrame:
 
 
 def _tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return FB.football_tables(spark, root, N.load_time())
+    return FB.keyed_tables(spark, root)
 
 
 # ------------------------------------------------------------- standings
@@ -110,7 +110,7 @@ def rank_standings(table: DataFrame) -> DataFrame:
 
 
 def league_standings_from(spark: SparkSession, root: str) -> DataFrame:
-    return league_standings(FB.load_matches(spark, root))
+    return league_standings(FB.keyed_rows(spark, root, "matches"))
 
 
 LEAGUE_STANDINGS_SQL = f"""
@@ -149,7 +149,7 @@ def home_advantage(matches: DataFrame) -> DataFrame:
 
 
 def home_advantage_from(spark: SparkSession, root: str) -> DataFrame:
-    return home_advantage(FB.load_matches(spark, root))
+    return home_advantage(FB.keyed_rows(spark, root, "matches"))
 
 
 HOME_ADVANTAGE_SQL = f"""
@@ -174,7 +174,7 @@ def clean_sheets(matches: DataFrame) -> DataFrame:
 
 
 def clean_sheets_from(spark: SparkSession, root: str) -> DataFrame:
-    return clean_sheets(FB.load_matches(spark, root))
+    return clean_sheets(FB.keyed_rows(spark, root, "matches"))
 
 
 CLEAN_SHEETS_SQL = f"""
@@ -212,7 +212,7 @@ def head_to_head(matches: DataFrame) -> DataFrame:
 
 
 def head_to_head_from(spark: SparkSession, root: str) -> DataFrame:
-    return head_to_head(FB.load_matches(spark, root))
+    return head_to_head(FB.keyed_rows(spark, root, "matches"))
 
 
 HEAD_TO_HEAD_SQL = f"""
@@ -242,7 +242,7 @@ def team_form_last5(matches: DataFrame) -> DataFrame:
 
 
 def team_form_last5_from(spark: SparkSession, root: str) -> DataFrame:
-    return team_form_last5(FB.load_matches(spark, root))
+    return team_form_last5(FB.keyed_rows(spark, root, "matches"))
 
 
 TEAM_FORM_LAST5_SQL = f"""
@@ -312,7 +312,7 @@ def running_score(timeline: DataFrame) -> DataFrame:
 
 
 def running_score_from(spark: SparkSession, root: str) -> DataFrame:
-    return running_score(FB.load_match_timeline(spark, root))
+    return running_score(FB.keyed_rows(spark, root, "timeline"))
 
 
 _RUN_GOALS_SQL = _GOALS_SQL + " AND is_home IN ('Yes', 'No') AND minute IS NOT NULL"
@@ -511,7 +511,7 @@ def player_discipline(timeline: DataFrame) -> DataFrame:
 
 
 def player_discipline_from(spark: SparkSession, root: str) -> DataFrame:
-    return player_discipline(FB.load_match_timeline(spark, root))
+    return player_discipline(FB.keyed_rows(spark, root, "timeline"))
 
 
 _CARDS_SQL = ("SELECT * FROM tl WHERE timeline_type = 'Card' AND timeline_detail IN ('Yellow Card', 'Red Card') "
@@ -628,7 +628,7 @@ def substitution_timing(timeline: DataFrame) -> DataFrame:
 
 
 def substitution_timing_from(spark: SparkSession, root: str) -> DataFrame:
-    return substitution_timing(FB.load_match_timeline(spark, root))
+    return substitution_timing(FB.keyed_rows(spark, root, "timeline"))
 
 
 _SUBS_SQL = "SELECT * FROM tl WHERE timeline_type = 'subst' AND team_id IS NOT NULL"
@@ -665,7 +665,7 @@ def squad_profile(players: DataFrame, reference_date: str = "2026-04-01") -> Dat
 
 
 def squad_profile_from(spark: SparkSession, root: str) -> DataFrame:
-    return squad_profile(FB.load_players(spark, root))
+    return squad_profile(FB.keyed_rows(spark, root, "players"))
 
 
 SQUAD_PROFILE_SQL = f"""
@@ -690,7 +690,7 @@ def player_transfers(players: DataFrame) -> DataFrame:
 
 
 def player_transfers_from(spark: SparkSession, root: str) -> DataFrame:
-    return player_transfers(FB.load_players(spark, root))
+    return player_transfers(FB.keyed_rows(spark, root, "players"))
 
 
 PLAYER_TRANSFERS_SQL = f"""
@@ -736,7 +736,7 @@ def most_leagues_in_sport(leagues: DataFrame, k: int | None = None) -> DataFrame
 
 
 def most_leagues_in_sport_from(spark: SparkSession, root: str) -> DataFrame:
-    return most_leagues_in_sport(FB.load_leagues(spark, root))
+    return most_leagues_in_sport(FB.keyed_rows(spark, root, "leagues"))
 
 
 MOST_LEAGUES_IN_SPORT_SQL = f"""

@@ -177,19 +177,44 @@ def football_tables(spark: SparkSession, root: str, ingested_at: Column | None =
     }
 
 
+def keyed_rows(spark: SparkSession, root: str, feed: str) -> DataFrame:
+    """Typed rows with their required keys, before the loader's whole-row dedup.
+
+    For consumers that only use distinct values (such as the outlook's
+    ``(event_id, season)`` pairs), the dedup cannot change the answer, and
+    skipping it saves a shuffle of every column of the feed; the scan then
+    reads only the columns the consumer selects.
+    """
+    return N.require_keys(N.type_records(read_feed(spark, root, feed), feed), N.SPECS[feed].keys)
+
+
+def keyed_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Typed matches, timeline and statistics without the whole-row dedup, for
+    jobs that only take the current record per key or distinct values."""
+    at = N.load_time()
+    return {
+        "matches": N.require_keys(N.type_records(read_feed(spark, root, "matches"), "matches", at), ["event_id"]),
+        "timeline": N.require_keys(N.type_records(read_feed(spark, root, "timeline"), "timeline", at),
+                                   ["timeline_id", "event_id"]),
+        "stats": load_match_stats(spark, root, at),
+    }
+
+
+def outlook_from(spark: SparkSession, root: str) -> DataFrame:
+    return event_outlook(keyed_rows(spark, root, "matches"), keyed_rows(spark, root, "timeline"))
+
+
 def team_performance_metrics_from(spark: SparkSession, root: str) -> DataFrame:
-    t = football_tables(spark, root)
-    return team_performance_metrics(event_outlook(t["matches"], t["timeline"]), event_log(t["matches"], t["stats"]))
+    matches = load_matches(spark, root)
+    return team_performance_metrics(outlook_from(spark, root), event_log(matches, load_match_stats(spark, root)))
 
 
 def players_performance_from(spark: SparkSession, root: str) -> DataFrame:
-    t = football_tables(spark, root)
-    return players_performance(event_outlook(t["matches"], t["timeline"]), players_timeline(t["timeline"]))
+    return players_performance(outlook_from(spark, root), players_timeline(load_match_timeline(spark, root)))
 
 
 def event_outlook_from(spark: SparkSession, root: str) -> DataFrame:
-    t = football_tables(spark, root)
-    return event_outlook(t["matches"], t["timeline"])
+    return outlook_from(spark, root)
 
 
 def event_log_from(spark: SparkSession, root: str) -> DataFrame:

@@ -74,7 +74,7 @@ def team_elo_ratings(matches: DataFrame) -> DataFrame:
 
 
 def team_elo_ratings_from(spark: SparkSession, root: str) -> DataFrame:
-    return team_elo_ratings(FB.load_matches(spark, root))
+    return team_elo_ratings(FB.keyed_rows(spark, root, "matches"))
 
 
 def result_edges(matches: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ def team_pagerank(matches: DataFrame) -> DataFrame:
 
 
 def team_pagerank_from(spark: SparkSession, root: str) -> DataFrame:
-    return team_pagerank(FB.load_matches(spark, root))
+    return team_pagerank(FB.keyed_rows(spark, root, "matches"))
 
 
 def assist_links(timeline: DataFrame) -> DataFrame:
@@ -127,4 +127,4 @@ def assist_network_components(timeline: DataFrame) -> DataFrame:
 
 
 def assist_network_components_from(spark: SparkSession, root: str) -> DataFrame:
-    return assist_network_components(FB.load_match_timeline(spark, root))
+    return assist_network_components(FB.keyed_rows(spark, root, "timeline"))

@@ -177,7 +177,7 @@ def score_incident_mismatch(matches: DataFrame, timeline: DataFrame) -> DataFram
 
 
 def score_incident_mismatch_from(spark: SparkSession, root: str) -> DataFrame:
-    t = FB.football_tables(spark, root)
+    t = FB.keyed_tables(spark, root)
     return score_incident_mismatch(t["matches"], t["timeline"])
 
 
@@ -240,7 +240,7 @@ def season_coverage(matches: DataFrame, timeline: DataFrame, stats: DataFrame) -
 
 
 def season_coverage_from(spark: SparkSession, root: str) -> DataFrame:
-    t = FB.football_tables(spark, root)
+    t = FB.keyed_tables(spark, root)
     return season_coverage(t["matches"], t["timeline"], t["stats"])
 
 
