@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sportlake.functions import columns as C
-from sportlake.operators import normalize as N
 from sportlake.operators.latest import latest_per_key
 from sportlake.plans import football as FB
 from sportlake.plans.reference_sql import COUNTED_CTE, TYPED_CTES, once_per_sql, season_of_file_sql, typed_sql
