@@ -148,13 +148,46 @@ def read_envelopes(spark: SparkSession, root: str, feed: str) -> DataFrame:
 
 
 def corrupt_envelopes(spark: SparkSession, root: str, feed: str) -> DataFrame:
-    """Files of a feed under ``root`` that do not parse as the feed's envelope."""
+    """Files of a feed under ``root`` that are not well-formed envelopes.
+
+    A file is corrupt when it is not valid JSON, is not an object, or holds
+    an envelope key whose value is neither an array nor null. Each file is
+    parsed whole as a variant; no record schema is needed to judge it.
+    """
     keys, glob = ENVELOPES[feed]
-    return (
-        spark.read.schema(envelope_schema(feed))
-        .options(multiLine=True, pathGlobFilter=glob, recursiveFileLookup=True, mode="PERMISSIVE")
-        .json(root)
-        .select(F.col("_metadata.file_path").alias("source_file"), F.col("_corrupt_record").isNotNull().alias("corrupt"))
-        .where("corrupt")
-        .select("source_file")
+    files = (
+        spark.read.text(root, wholetext=True, pathGlobFilter=glob, recursiveFileLookup=True)
+        .select(F.try_parse_json("value").alias("v"), F.col("_metadata.file_path").alias("source_file"))
     )
+    bad = F.col("v").isNull() | ~F.schema_of_variant("v").startswith("OBJECT")
+    for k in keys:
+        val = F.variant_get("v", f"$.{k}", "variant")
+        ok = val.isNull() | F.is_variant_null(val) | F.schema_of_variant(val).startswith("ARRAY")
+        bad = bad | ~F.coalesce(ok, F.lit(True))
+    return files.where(bad).select("source_file")
+
+
+def read_record_arrays(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """Read JSON files that must each be one bare array of records.
+
+    Returns ``(records, rejected)``: one row per object element of every
+    well-formed file (fields read as ``schema`` says, JSON numbers as text
+    for string fields, plus ``source_file``), and one row per file that is
+    not a JSON array, with the reason. Whole files are parsed as variants, so
+    an object in place of an array is caught rather than silently read as a
+    single record.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("value").alias("body"), F.col("_metadata.file_path").alias("source_file"))
+    v = F.try_parse_json("body")
+    typed = files.select("source_file", v.alias("v"))
+    shape = F.schema_of_variant("v")
+    rejected = typed.where(F.col("v").isNull() | ~shape.startswith("ARRAY")).select(
+        "source_file", F.when(F.col("v").isNull(), F.lit("invalid_json")).otherwise(F.lit("not_an_array")).alias("reason"))
+    elems = typed.where(shape.startswith("ARRAY")).select(
+        "source_file", F.explode(F.variant_get("v", "$", "array<variant>")).alias("e"))
+    elems = elems.where(F.schema_of_variant("e").startswith("OBJECT"))
+    records = elems.select(
+        *[F.variant_get("e", f"$.{f.name}", f.dataType.simpleString()).alias(f.name) for f in schema.fields],
+        "source_file")
+    return records, rejected

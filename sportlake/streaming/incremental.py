@@ -247,3 +247,32 @@ def live_league_table_job(spark: SparkSession, root: str) -> DataFrame:
     base = run_folder(spark, "live-table")
     live_league_table(spark, root, f"{base}/out", f"{base}/checkpoint")
     return current_standings(spark, f"{base}/out")
+
+
+# ----------------------------------------------------- raw envelope files
+
+def ingest_new_files(spark: SparkSession, root: str, feed: str, target: str, checkpoint: str,
+                     max_files_per_trigger: int | None = None) -> None:
+    """Load each raw envelope file of a feed once, across runs.
+
+    The raw files under ``root`` are read as a JSON file stream with the
+    feed's declared schema; each micro-batch is normalised exactly like the
+    batch loader (a file never spans micro-batches, and the loader only
+    deduplicates within a file, so no state is needed) and written to its own
+    ``batch_id`` partition of ``target``. A later run reads only new files.
+    """
+    from sportlake.sources.feeds import ENVELOPES, envelope_schema
+
+    keys, glob = ENVELOPES[feed]
+    reader = (spark.readStream.schema(envelope_schema(feed))
+              .option("multiLine", True).option("pathGlobFilter", glob).option("recursiveFileLookup", True))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    raw = reader.json(root).select(*keys, F.col("_metadata.file_path").alias("source_file"))
+    records = F.coalesce(*[F.col(k) for k in keys]) if len(keys) > 1 else F.col(keys[0])
+    rows = raw.select(F.explode(records).alias("r"), "source_file").select("r.*", "source_file")
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        N.normalize(df, feed).write.mode("overwrite").parquet(_partition(target, batch_id))
+
+    _run(rows, batch, checkpoint)
