@@ -55,39 +55,50 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
             return labels.select("vertex", F.col("label").alias("component"))
 
 
+# Vertex vectors up to this many rows are broadcast in each round (a vertex
+# row is two 8-byte values); larger graphs leave the join strategy to AQE.
+BROADCAST_VERTICES = 2_000_000
+
+
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
              damping: float = 0.85, tol: float = 1e-10, rounds_per_cut: int = 5) -> DataFrame:
     """Weighted PageRank to its fixed point; scores sum to 1.
 
     ``score(v) = (1-d)/N + d * (sum over u->v of score(u) w(u,v)/W(u) + D/N)``,
     where ``W(u)`` is u's total out-weight and ``D`` the total score of
-    vertices with no out-edges. Each round reads the previous scores twice
-    (edge flow and dangling mass), so the lineage is cut every few rounds;
-    at each cut the largest change since the last cut is checked against
-    ``tol``. Returns ``(vertex, score)``.
+    vertices with no out-edges.
+
+    Because the dangling mass is spread uniformly, like the teleport term,
+    the scores are the normalised solution of ``x = d * P'x + 1/N`` (with
+    ``P`` the out-edge transition matrix, dangling rows left empty). Iterating
+    that form needs no global sum per round, so each round reads the previous
+    vector once: one aggregation and one join per round, and a lineage cut
+    every ``rounds_per_cut`` rounds. The vector starts at the mass it keeps
+    when no vertex dangles, and convergence is judged on the normalised
+    scores at each cut (largest change over the block below ``tol``), since
+    only their shape, not the total mass, has to settle. Returns
+    ``(vertex, score)``.
     """
     e = edges.groupBy(F.col(src).alias("u"), F.col(dst).alias("v")).agg(F.sum(weight).alias("w"))
     out_w = e.groupBy("u").agg(F.sum("w").alias("out_weight"))
     e = _cut(e.join(out_w, "u").select("u", "v", (F.col("w") / F.col("out_weight")).alias("p")))
-    vertices = e.select(F.col("u").alias("vertex")).unionByName(e.select(F.col("v").alias("vertex"))).distinct()
-    vertices = _cut(vertices.join(out_w.select(F.col("u").alias("vertex"), F.lit(True).alias("has_out")),
-                                  "vertex", "left").select("vertex", F.coalesce("has_out", F.lit(False)).alias("has_out")))
+    vertices = _cut(e.select(F.col("u").alias("vertex")).unionByName(e.select(F.col("v").alias("vertex"))).distinct())
     n = vertices.count()
-    scores = _cut(vertices.select("vertex", "has_out", F.lit(1.0 / n).alias("score")))
-    base = (1 - damping) / n
+    small = n <= BROADCAST_VERTICES
+    x = _cut(vertices.select("vertex", F.lit(1.0 / (n * (1.0 - damping))).alias("x")))
+    total = 1.0 / (1.0 - damping)
     while True:
-        prev = scores
+        prev, prev_total = x, total
         for _ in range(rounds_per_cut):
-            dangling = scores.where(~F.col("has_out")).agg(F.coalesce(F.sum("score"), F.lit(0.0)).alias("D"))
-            flow = scores.join(e, scores["vertex"] == e["u"]).groupBy(F.col("v").alias("vertex")).agg(
-                F.sum(F.col("score") * F.col("p")).alias("inflow"))
-            scores = (
-                vertices.join(flow, "vertex", "left").crossJoin(F.broadcast(dangling))
-                .select("vertex", "has_out", (F.lit(base) + damping * (
-                    F.coalesce("inflow", F.lit(0.0)) + F.col("D") / n)).alias("score"))
-            )
-        scores = _cut(scores)
-        delta = scores.join(prev.select("vertex", F.col("score").alias("old")), "vertex").agg(
-            F.max(F.abs(F.col("score") - F.col("old")))).first()[0]
+            xs = F.broadcast(x) if small else x
+            flow = e.join(xs, xs["vertex"] == e["u"]).groupBy(F.col("v").alias("vertex")).agg(
+                F.sum(F.col("x") * F.col("p")).alias("inflow"))
+            flow = F.broadcast(flow) if small else flow
+            x = vertices.join(flow, "vertex", "left").select(
+                "vertex", (F.lit(1.0 / n) + damping * F.coalesce("inflow", F.lit(0.0))).alias("x"))
+        x = _cut(x)
+        total = x.agg(F.sum("x")).first()[0]
+        delta = x.join(prev.select("vertex", F.col("x").alias("old")), "vertex").agg(
+            F.max(F.abs(F.col("x") / F.lit(total) - F.col("old") / F.lit(prev_total)))).first()[0]
         if delta is None or delta < tol:
-            return scores.select("vertex", "score")
+            return x.select("vertex", (F.col("x") / F.lit(total)).alias("score"))
