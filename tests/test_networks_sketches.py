@@ -66,6 +66,29 @@ def test_pagerank_equals_power_iteration(spark, sf001):
     assert [got[t].rank for t in order] == list(range(1, n + 1))
 
 
+def test_pagerank_operator_with_dangling_vertices(spark):
+    from sportlake.operators.graph import pagerank
+
+    # Small made-up graph: 4 and 5 have no out-edges, 1->2 appears twice.
+    rows = [(1, 2, 1.0), (1, 2, 2.0), (2, 3, 1.0), (3, 1, 0.5), (3, 4, 1.0), (1, 5, 1.0), (6, 1, 1.0)]
+    got = {r.vertex: r.score for r in pagerank(spark.createDataFrame(rows, "src long, dst long, weight double")).collect()}
+    teams = [1, 2, 3, 4, 5, 6]
+    idx = {t: i for i, t in enumerate(teams)}
+    n = len(teams)
+    w = np.zeros((n, n))
+    for s_, d_, wt in rows:
+        w[idx[s_], idx[d_]] += wt
+    out = w.sum(axis=1)
+    x = np.full(n, 1 / n)
+    for _ in range(2000):
+        dangling = x[out == 0].sum()
+        flow = (x[out > 0, None] * w[out > 0] / out[out > 0, None]).sum(axis=0)
+        x = 0.15 / n + 0.85 * (flow + dangling / n)
+    assert set(got) == set(teams)
+    for t in teams:
+        assert got[t] == pytest.approx(x[idx[t]], abs=1e-9)
+
+
 def test_components_equal_union_find(spark, sf001):
     links = NW.assist_links(FB.load_match_timeline(spark, sf001)).toPandas()
     parent = {}
