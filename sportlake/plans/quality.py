@@ -49,18 +49,24 @@ def feed_quality(raw: DataFrame, feed: str) -> DataFrame:
     cols = [c for c in raw.columns]
     distinct_raw = raw.groupBy(*cols).agg(F.count("*").alias("n"))
     distinct_raw = distinct_raw.withColumn("null_key", _null_key_condition(feed))
-    counts = distinct_raw.agg(
-        F.sum("n").alias("raw_rows"),
-        F.count_distinct("source_file").alias("files"),
-        F.count("*").alias("distinct_rows"),
-        F.sum(F.when(F.col("null_key"), F.col("n")).otherwise(0)).alias("null_key_rows"),
-    )
+    raw_side = distinct_raw.select("n", "source_file", "null_key", F.lit(False).alias("is_loaded"))
     if N.SPECS[feed].dedup:
-        loaded = N.normalize(distinct_raw.select(*cols), feed).agg(F.count("*").alias("loaded"))
-        counts = counts.crossJoin(loaded)
+        loaded = N.normalize(distinct_raw.select(*cols), feed).select(
+            F.lit(None).cast("bigint").alias("n"), F.lit(None).cast("string").alias("source_file"),
+            F.lit(None).cast("boolean").alias("null_key"), F.lit(True).alias("is_loaded"))
+        both = raw_side.unionByName(loaded)
         dropped = F.col("raw_rows") - F.col("loaded")
     else:
+        both = raw_side
         dropped = F.lit(0)
+    raw = ~F.col("is_loaded")
+    counts = both.agg(
+        F.sum(F.when(raw, F.col("n"))).alias("raw_rows"),
+        F.count_distinct(F.when(raw, F.col("source_file"))).alias("files"),
+        F.count(F.when(raw, F.lit(1))).alias("distinct_rows"),
+        F.sum(F.when(raw & F.col("null_key"), F.col("n")).otherwise(0)).alias("null_key_rows"),
+        F.count(F.when(F.col("is_loaded"), F.lit(1))).alias("loaded"),
+    )
     return counts.select(
         F.lit(feed).alias("feed"),
         F.coalesce(F.col("raw_rows"), F.lit(0)).cast("bigint").alias("raw_rows"),
