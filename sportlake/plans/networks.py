@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sportlake.functions import columns as C
 from sportlake.operators.graph import connected_components, pagerank
+from sportlake.operators.rank import global_row_number
 from sportlake.plans import football as FB
 from sportlake.plans.analytics import current_matches
 
@@ -95,9 +96,8 @@ def team_pagerank(matches: DataFrame) -> DataFrame:
     Teams in matches that produce no edge still count as vertices; every
     finished match produces an edge, so the vertex set is all teams played.
     """
-    scores = pagerank(result_edges(matches))
-    w = Window.orderBy(F.desc("score"), F.asc("vertex"))
-    return scores.select(F.col("vertex").alias("team_id"), "score", F.row_number().over(w).alias("rank"))
+    scores = pagerank(result_edges(matches)).select(F.col("vertex").alias("team_id"), "score")
+    return global_row_number(scores, [F.desc("score"), F.asc("team_id")], "rank")
 
 
 def team_pagerank_from(spark: SparkSession, root: str) -> DataFrame:

@@ -149,3 +149,19 @@ def test_goal_minute_quantiles_within_rank_error(spark, request, which):
 def test_frequent_players_exact(spark, request, which):
     root = request.getfixturevalue(which)
     assert_same(SK.frequent_incident_players_from(spark, root), duck(root), SK.FREQUENT_INCIDENT_PLAYERS_SQL)
+
+
+@pytest.mark.parametrize("parts", [1, 3, 8])
+def test_global_row_number_matches_sorted_order(spark, parts):
+    from pyspark.sql import functions as F
+
+    from sportlake.operators.rank import global_row_number
+
+    rng = np.random.default_rng(7)
+    # Made-up rows: heavy ties on the score, some NULL scores, a unique id.
+    scores = [None if i % 11 == 0 else float(rng.integers(0, 5)) for i in range(500)]
+    rows = [(i, s) for i, s in enumerate(scores)]
+    df = spark.createDataFrame(rows, "id long, score double")
+    got = global_row_number(df, [F.desc_nulls_last("score"), F.asc("id")], "rank", partitions=parts).collect()
+    expected = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0.0), r[0]))
+    assert sorted((r.rank, r.id) for r in got) == [(k + 1, r[0]) for k, r in enumerate(expected)]
