@@ -495,6 +495,47 @@ SELECT league_id, season, player_id, player_name, goals, penalties, rank FROM r
 """
 
 
+def penalty_conversion(matches: DataFrame, timeline: DataFrame) -> DataFrame:
+    """Penalties taken, scored and missed per league, season and team.
+
+    A taken penalty is a ``Goal`` incident with detail ``Penalty`` (scored) or
+    ``Missed Penalty``; each incident counts once. The conversion rate is
+    scored over taken. The team is the incident's own team, so a penalty
+    counts for the side that took it; incidents without a team or without a
+    current match record are left out. One partial aggregation, shuffled on
+    (league, season, team).
+    """
+    pens = timeline.where(
+        (F.col("timeline_type") == "Goal") & F.col("timeline_detail").isin("Penalty", "Missed Penalty")
+        & F.col("team_id").isNotNull()
+    )
+    pens = with_match_league(once_per_incident(pens), matches)
+    per = pens.groupBy("league_id", "season", "team_id").agg(
+        F.count("*").alias("penalties_taken"),
+        F.count_if(F.col("timeline_detail") == "Penalty").alias("penalties_scored"),
+        F.count_if(F.col("timeline_detail") == "Missed Penalty").alias("penalties_missed"),
+    )
+    return per.withColumn("conversion_rate", F.col("penalties_scored") / F.col("penalties_taken"))
+
+
+def penalty_conversion_from(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return penalty_conversion(t["matches"], t["timeline"])
+
+
+_PENALTIES_SQL = ("SELECT * FROM tl WHERE timeline_type = 'Goal' AND timeline_detail IN ('Penalty', 'Missed Penalty') "
+                  "AND team_id IS NOT NULL")
+
+PENALTY_CONVERSION_SQL = f"""
+WITH {TYPED_CTES}, p AS ({once_per_sql(_PENALTIES_SQL, 'timeline_id', 'timeline')})
+SELECT lm.league_id, p.season, p.team_id, count(*) AS penalties_taken,
+       count(*) FILTER (WHERE timeline_detail = 'Penalty') AS penalties_scored,
+       count(*) FILTER (WHERE timeline_detail = 'Missed Penalty') AS penalties_missed,
+       CAST(count(*) FILTER (WHERE timeline_detail = 'Penalty') AS DOUBLE) / count(*) AS conversion_rate
+FROM p JOIN lm ON p.event_id = lm.event_id GROUP BY ALL
+"""
+
+
 def player_discipline(timeline: DataFrame) -> DataFrame:
     cards = timeline.where(
         (F.col("timeline_type") == "Card") & F.col("timeline_detail").isin("Yellow Card", "Red Card")

@@ -11,8 +11,8 @@ REPORTS = [
     "league_standings", "home_advantage", "clean_sheets", "head_to_head", "team_form_last5",
     "goal_minute_distribution", "running_score", "comeback_wins", "first_goal_outcomes",
     "stat_league_averages", "xg_vs_goals", "top_scorers", "player_discipline", "yellow_card_suspensions",
-    "scoring_streaks", "substitution_timing", "squad_profile", "player_transfers", "team_season_summary",
-    "most_leagues_in_sport",
+    "scoring_streaks", "substitution_timing", "penalty_conversion", "squad_profile", "player_transfers",
+    "team_season_summary", "most_leagues_in_sport",
 ]
 
 
