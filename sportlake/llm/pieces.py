@@ -113,15 +113,15 @@ class Pieces:
     def _bytes(self, char: str) -> list[int]:
         return [self.bytes_from + b for b in char.encode("utf-8", "surrogatepass")]
 
-    def encode_units(self, units: list[str], key: int = SEED, dropout: float = 0.0) -> list[array]:
-        """Pieces of many words, each with the spaces before it.
+    def encode_units(self, units: list[str], key: int = SEED, dropout: float = 0.0) -> list[bytes]:
+        """Pieces of many words, each with the spaces before it, as 32-bit ids.
 
         All words take their best merge at the same time, round after round. The few
         long ones are left to a heap, whose work does not grow with their square.
         """
         limit, keys = int(dropout * 2**32), [crc32(u.encode("utf-8", "surrogatepass"), key) for u in units]
         short = [i for i, u in enumerate(units) if len(u) <= LONG_UNIT]
-        found: list[array | None] = [None if len(u) <= LONG_UNIT else array("i", self._encode_long_unit(u, k, limit)) for u, k in zip(units, keys, strict=True)]
+        found = [b"" if len(u) <= LONG_UNIT else array("i", self._encode_long_unit(u, k, limit)).tobytes() for u, k in zip(units, keys, strict=True)]
         points = np.frombuffer("".join([units[i] for i in short]).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
         sizes = np.array([len(units[i]) for i in short], dtype=np.int64)
         word, own = np.repeat(np.arange(len(short)), sizes), np.array(keys, dtype=np.int64)[short]
@@ -152,15 +152,15 @@ class Pieces:
         if done:
             word, symbol = (np.concatenate([x[i] for x in done]) for i in (0, 1))
             order = np.argsort(word, kind="stable")
-            flat, ends = array("i", symbol[order].astype(np.int32).tobytes()), np.cumsum(np.bincount(word, minlength=len(short))).tolist()
+            flat, ends = symbol[order].astype(np.int32).tobytes(), (4 * np.cumsum(np.bincount(word, minlength=len(short)))).tolist()
             foreign = set(word[symbol < 0].tolist())
             for n, (i, a, b) in enumerate(zip(short, [0, *ends], ends, strict=False)):
                 found[i] = flat[a:b]
                 if n in foreign:
-                    found[i] = array("i", [y for x in flat[a:b] for y in ([x] if x >= 0 else self._bytes(chr(-1 - x)))])
+                    found[i] = array("i", [y for x in array("i", flat[a:b]) for y in ([x] if x >= 0 else self._bytes(chr(-1 - x)))]).tobytes()
         return found
 
-    def encode(self, texts: list[str], seed: int = SEED, dropout: float = 0.0, keys: list[int] | None = None, known: list[dict] | None = None) -> list[array]:
+    def encode(self, texts: list[str], seed: int = SEED, dropout: float = 0.0, keys: list[int] | None = None, known: list[dict] | None = None) -> list[np.ndarray]:
         """Piece ids of each text, as if a space stood before it; an empty text has none.
 
         `keys` has a number below KEYS for each text: texts with different numbers
@@ -168,16 +168,19 @@ class Pieces:
         call to call (one dict for each key and one for long words).
         """
         known = [{} for _ in range(KEYS + 1)] if known is None else known
-        parts = [(known[k], _UNIT.findall(f" {t}") if t else []) for k, t in zip(keys or [0] * len(texts), texts, strict=True)]
+        keys = keys or [0] * len(texts)
+        parts = [_UNIT.findall(f" {t}") if t else [] for t in texts]
         rare = known[KEYS]
-        for n, kept in enumerate(known):
-            new = {u for own, units in parts for u in units if len(u) > VARIED} if n == KEYS else {u for own, units in parts if own is kept for u in units if len(u) <= VARIED}
-            new = list(new - kept.keys())
-            kept.update(zip(new, self.encode_units(new, seed * (KEYS + 1) + n, dropout), strict=True))
-        return [array("i", b"".join([(own if len(u) <= VARIED else rare)[u] for u in units])) for own, units in parts]
+        for key in set(keys):
+            kept = known[key]
+            new = set().union(*(units for k, units in zip(keys, parts, strict=True) if k == key)) - kept.keys()
+            for units, cache, number in (([u for u in new if len(u) > VARIED and u not in rare], rare, KEYS), ([u for u in new if len(u) <= VARIED], kept, key)):
+                cache.update(zip(units, self.encode_units(units, seed * (KEYS + 1) + number, dropout), strict=True))
+            kept.update((u, rare[u]) for u in new if len(u) > VARIED)
+        return [np.frombuffer(b"".join(map(known[k].__getitem__, units)), dtype=np.int32) for k, units in zip(keys, parts, strict=True)]
 
-    def decode(self, ids: list[int] | array) -> str:
-        return b"".join(map(self.text.__getitem__, ids))[1:].decode("utf-8", "surrogatepass")
+    def decode(self, ids: np.ndarray) -> str:
+        return b"".join(map(self.text.__getitem__, ids.tolist()))[1:].decode("utf-8", "surrogatepass")
 
 
 def encode_documents(documents: DataFrame, model: str | None = None, dropout: float = DROPOUT, seed: int = SEED) -> DataFrame:
@@ -197,11 +200,10 @@ def encode_documents(documents: DataFrame, model: str | None = None, dropout: fl
             ids, texts = part.column(0).to_pylist(), [x or "" for x in part.column(1).to_pylist()]
             for a, b in batches(texts, 4096, 12 << 20):
                 found = pieces.encode(texts[a:b], seed, dropout, [crc32(str(i).encode(), seed) % KEYS for i in ids[a:b]], known)
-                for kept in known:
-                    if len(kept) > KEPT_WORDS:
-                        kept.clear()
+                if len(known[KEYS]) > KEPT_WORDS:
+                    known = [{} for _ in known]
                 sizes = np.array([len(x) for x in found])
-                flat = pa.array(np.concatenate([np.frombuffer(x, dtype=np.int32) for x in found]))
+                flat = pa.array(np.concatenate(found))
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column(0).slice(a, b - a),
