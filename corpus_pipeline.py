@@ -13,7 +13,7 @@ from sportlake.llm.line_runs import delete_repeated_lines
 from sportlake.llm.mixing import mixed_documents
 from sportlake.llm.near_duplicates import near_duplicates
 from sportlake.llm.pieces import encode_documents
-from sportlake.llm.quality import score_quality
+from sportlake.llm.document_quality import score_quality
 from sportlake.session import run_folder
 
 
