@@ -13,7 +13,7 @@ import base64
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import StringType
 
 from sportlake.llm import text as words
 
@@ -45,28 +45,27 @@ def merged(fingerprints: list[str | None]) -> str:
     return encode(words.distinct(np.concatenate([decode(x) for x in fingerprints] or [decode("")])))
 
 
-@F.pandas_udf(StringType())
-def fingerprint(texts: pd.Series) -> pd.Series:
+def fingerprints(texts: list[str | None]) -> list[str]:
     """Fingerprint of each whole text; a null, empty or blank text has the empty one."""
     found: list[str] = []
-    values = texts.tolist()
-    for a, b in words.batches(values):
-        hashes, bounds, *_ = words.hashed_words(values[a:b])
+    for a, b in words.batches(texts):
+        hashes, bounds, *_ = words.hashed_words(texts[a:b])
         found += [encode(sketch(words.shingle_hashes(hashes[i:j]))) for i, j in zip(bounds[:-1], bounds[1:], strict=True)]
-    return pd.Series(found, dtype=object)
+    return found
 
 
-@F.pandas_udf(DoubleType())
-def likeness(one: pd.Series, other: pd.Series) -> pd.Series:
+def likeness(one: str | None, other: str | None) -> float:
     """Estimated share of the smaller text's shingles that the other also has, from 0 to 1.
 
     Two texts without words are alike; one without words is unlike any other.
     """
+    if (one or "") == (other or ""):
+        return 1.0
+    a, b = decode(one), decode(other)
+    return len(np.intersect1d(a, b, assume_unique=True)) / min(len(a), len(b)) if len(a) and len(b) else 0.0
 
-    def of(a: str | None, b: str | None) -> float:
-        if (a or "") == (b or ""):
-            return 1.0
-        x, y = decode(a), decode(b)
-        return len(np.intersect1d(x, y, assume_unique=True)) / min(len(x), len(y)) if len(x) and len(y) else 0.0
 
-    return pd.Series([of(a, b) for a, b in zip(one, other, strict=True)], dtype="float64")
+@F.pandas_udf(StringType())
+def fingerprint(texts: pd.Series) -> pd.Series:
+    """A column of fingerprints."""
+    return pd.Series(fingerprints(texts.tolist()), dtype=object)
