@@ -58,7 +58,7 @@ def shard_counts(slots: np.ndarray, shard_slots: int = SHARD_SLOTS, seed: int =
             row += np.minimum(rng.multinomial(need, rest / rest.sum()), rest)
         rows.append(row)
         left -= row
-    return np.array(rows).reshape(-1, len(slots))
+    return np.array(rows, dtype=np.int64).reshape(len(rows), len(slots))
 
 
 @F.pandas_udf(LongType())

@@ -189,7 +189,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     more = cells.groupBy("cell").applyInPandas(_links_in_blocks, "src long, dst long")
     components = connected_components(links.union(more)).select(F.col("vertex").alias("id"), "component")
     labels = classes.join(components, "id", "left").select("key_1", "key_2", F.coalesce("component", "id").alias("component_id"))
-    own = F.when(F.col("n_shingles") > 0, F.col("component_id"))
+    own = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component_id"))
     return (
         sketches.drop("registers")
         .join(labels, ["key_1", "key_2"], "left")
