@@ -15,8 +15,9 @@ _LENIENT_INT = r"^([+-]?[0-9]+)(?:[.][0-9]*)?\z"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # ISO date and time to the second, with an optional Z or +hh:mm offset.
 _ISO_TIMESTAMP = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2})(Z|[+-][0-9]{2}:[0-9]{2})?\z"
-# A season such as 2024-2025, as a whole token (not the tail of a longer number).
-_SEASON_IN_NAME = r"(?<![0-9])([0-9]{4}-[0-9]{4})(?![0-9])"
+# A season such as 2024-2025, as a whole token; a schedule's name has the league id before it.
+_SEASON_IN_NAME = r"(?<![0-9])(?<!^events-)([0-9]{4}-[0-9]{4})(?![0-9])"
+DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _c(c) -> Column:
@@ -42,8 +43,8 @@ def lenient_integer(c, type_name: str = "bigint") -> Column:
 def stat_number(c) -> Column:
     """Statistic text to a double: blank is NULL, ``%`` signs are dropped."""
     t = F.trim(_c(c))
-    number = F.trim(F.regexp_replace(t, "%", "")).try_cast("double")
-    return F.when(t != "", number)
+    number = F.trim(F.regexp_replace(t, "%", ""))
+    return F.when(number.rlike(DECIMAL), number.try_cast("double"))
 
 
 def parse_date(c) -> Column:

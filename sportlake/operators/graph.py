@@ -55,11 +55,6 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
             return labels.select("vertex", F.col("label").alias("component"))
 
 
-# Vertex vectors up to this many rows are broadcast in each round (a vertex
-# row is two 8-byte values); larger graphs leave the join strategy to AQE.
-BROADCAST_VERTICES = 2_000_000
-
-
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
              damping: float = 0.85, tol: float = 1e-10, rounds_per_cut: int = 5) -> DataFrame:
     """Weighted PageRank to its fixed point; scores sum to 1.
@@ -84,16 +79,13 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     e = _cut(e.join(out_w, "u").select("u", "v", (F.col("w") / F.col("out_weight")).alias("p")))
     vertices = _cut(e.select(F.col("u").alias("vertex")).unionByName(e.select(F.col("v").alias("vertex"))).distinct())
     n = vertices.count()
-    small = n <= BROADCAST_VERTICES
     x = _cut(vertices.select("vertex", F.lit(1.0 / (n * (1.0 - damping))).alias("x")))
     total = 1.0 / (1.0 - damping)
     while True:
         prev, prev_total = x, total
         for _ in range(rounds_per_cut):
-            xs = F.broadcast(x) if small else x
-            flow = e.join(xs, xs["vertex"] == e["u"]).groupBy(F.col("v").alias("vertex")).agg(
+            flow = e.join(x, x["vertex"] == e["u"]).groupBy(F.col("v").alias("vertex")).agg(
                 F.sum(F.col("x") * F.col("p")).alias("inflow"))
-            flow = F.broadcast(flow) if small else flow
             x = vertices.join(flow, "vertex", "left").select(
                 "vertex", (F.lit(1.0 / n) + damping * F.coalesce("inflow", F.lit(0.0))).alias("x"))
         x = _cut(x)

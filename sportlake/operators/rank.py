@@ -5,8 +5,8 @@ single task. Instead the rows are range-partitioned on the sort keys (so
 partition ``i`` holds only keys that sort before those of partition ``i+1``),
 sorted within each partition, and numbered locally. The number of rows in each
 partition (one small row per partition) gives each partition its offset, and
-the global row number is offset plus local number. The range exchange is one
-plan node read by both branches, so both see the same partitioning.
+the global row number is offset plus local number. The numbered rows are
+checkpointed once, because two range exchanges could draw different bounds.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sportlake.session import checkpoint_dir
+
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "row_number",
                       partitions: int | None = None) -> DataFrame:
@@ -30,6 +32,8 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_numbe
         "*", F.spark_partition_id().alias("__part"),
         (F.monotonically_increasing_id() % F.lit(1 << 33)).alias("__local"),
     )
+    checkpoint_dir(spark)
+    parted = parted.checkpoint()
     sizes = parted.groupBy("__part").agg(F.count("*").alias("__size"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("__part", F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__offset"))

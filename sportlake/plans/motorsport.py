@@ -243,7 +243,8 @@ WHERE trim(r.idEvent, ' ') IN (SELECT trim(idEvent, ' ') FROM motor_calendar WHE
 
 
 def _number_or_zero(c: str) -> Column:
-    return F.coalesce(F.trim(c).try_cast("double"), F.lit(0.0))
+    text = F.trim(c)
+    return F.coalesce(F.when(text.rlike(C.DECIMAL), text.try_cast("double")), F.lit(0.0))
 
 
 def driver_standings(results: DataFrame) -> DataFrame:

@@ -72,6 +72,8 @@ def write_csv_snapshot(df: DataFrame, path: str) -> str:
         .option("lineSep", "\r\n")
         .option("nullValue", "")
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return path
@@ -101,10 +103,16 @@ def create_namespaces(spark: SparkSession, *names: str) -> None:
 
 
 def register_external_table(spark: SparkSession, table: str, path: str) -> DataFrame:
-    """Create or replace a table over Parquet files in place.
+    """Create a table over Parquet files in place, or point an existing one to them.
 
-    The table is external, so dropping it keeps the files.
+    A table whose columns stay is repointed in one catalog change, so it is
+    readable at every moment. The table is external, so dropping it keeps the files.
     """
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType.upper() == "EXTERNAL":
+        if spark.table(table).dtypes == spark.read.parquet(path).dtypes:
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(table)
+            return spark.table(table)
     if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType.upper() == "VIEW":
         spark.sql(f"DROP VIEW {table}")
     spark.sql(f"DROP TABLE IF EXISTS {table}")

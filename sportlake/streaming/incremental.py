@@ -31,9 +31,12 @@ INGESTED_COLUMNS = [
 
 def stream_table(spark: SparkSession, root: str, table: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A landed Parquet table as a file stream: ``{root}/{table}.parquet``, or,
-    when ``root`` is a folder of the table's files, every Parquet file in it."""
-    glob = "*.parquet" if table == "*" else f"{table}.parquet"
+    """A landed Parquet table as a file stream: ``{root}/{table}.parquet``, a file
+    or a folder of part files, or every Parquet file in ``root`` for table ``*``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{table}.parquet")
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    folder = table != "*" and files.exists(path) and files.getFileStatus(path).isDirectory()
+    root, glob = (f"{root}/{table}.parquet", "*.parquet") if folder else (root, f"{table}.parquet")
     reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
