@@ -59,9 +59,13 @@ def team_sides(cm: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def once_per_incident(timeline: DataFrame) -> DataFrame:
-    """One record per timeline_id (greatest source_file, then greatest row)."""
-    return latest_per_key(timeline, "timeline_id")
+def once_per_incident(timeline: DataFrame, *columns: str) -> DataFrame:
+    """One record per timeline_id, that of the greatest source_file, with only the named columns.
+
+    The record is chosen by comparing the columns it keeps, so naming few of them
+    keeps long comments and names out of the scan and the shuffle.
+    """
+    return latest_per_key(timeline.select("timeline_id", *columns, "source_file"), "timeline_id")
 
 
 def with_match_league(df: DataFrame, matches: DataFrame) -> DataFrame:
@@ -272,7 +276,7 @@ def minute_band(minute: str = "minute"):
 
 
 def goal_minute_distribution(matches: DataFrame, timeline: DataFrame) -> DataFrame:
-    goals = with_match_league(once_per_incident(goal_incidents(timeline)), matches)
+    goals = with_match_league(once_per_incident(goal_incidents(timeline), "event_id", "season", "minute"), matches)
     return goals.groupBy("league_id", "season", minute_band().alias("band")).agg(F.count("*").alias("goals"))
 
 
@@ -284,7 +288,7 @@ def goal_minute_distribution_from(spark: SparkSession, root: str) -> DataFrame:
 _GOALS_SQL = "SELECT * FROM tl WHERE timeline_type = 'Goal' AND timeline_detail IN ('Normal Goal', 'Penalty', 'Own Goal')"
 
 GOAL_MINUTE_DISTRIBUTION_SQL = f"""
-WITH {TYPED_CTES}, g AS ({once_per_sql(_GOALS_SQL, 'timeline_id', 'timeline')})
+WITH {TYPED_CTES}, g AS ({once_per_sql(_GOALS_SQL, 'timeline_id', 'timeline', 'event_id', 'season', 'minute')})
 SELECT lm.league_id, g.season,
        CASE WHEN minute IS NULL THEN 'unknown' WHEN minute <= 15 THEN '0-15' WHEN minute <= 30 THEN '16-30'
             WHEN minute <= 45 THEN '31-45' WHEN minute <= 60 THEN '46-60' WHEN minute <= 75 THEN '61-75'
@@ -299,7 +303,7 @@ def running_score(timeline: DataFrame) -> DataFrame:
     goals = goal_incidents(timeline).where(
         F.col("is_home").isin("Yes", "No") & F.col("minute").isNotNull()
     )
-    goals = once_per_incident(goals).select(
+    goals = once_per_incident(goals, "event_id", "minute", "is_home").select(
         "event_id", "timeline_id", "minute", C.side_label("is_home").alias("side")
     )
     w = Window.partitionBy("event_id").orderBy("minute", "timeline_id").rowsBetween(Window.unboundedPreceding, 0)
@@ -315,7 +319,7 @@ def running_score_from(spark: SparkSession, root: str) -> DataFrame:
 
 
 _RUN_GOALS_SQL = _GOALS_SQL + " AND is_home IN ('Yes', 'No') AND minute IS NOT NULL"
-_RUNNING_CTE = f"""g AS ({once_per_sql(_RUN_GOALS_SQL, 'timeline_id', 'timeline')}),
+_RUNNING_CTE = f"""g AS ({once_per_sql(_RUN_GOALS_SQL, 'timeline_id', 'timeline', 'event_id', 'minute', 'is_home')}),
 rs AS (SELECT event_id, timeline_id, minute, CASE WHEN is_home = 'Yes' THEN 'home' ELSE 'away' END AS side,
               CAST(count(*) FILTER (WHERE is_home = 'Yes') OVER w AS INTEGER) AS home_goals,
               CAST(count(*) FILTER (WHERE is_home = 'No') OVER w AS INTEGER) AS away_goals
@@ -464,7 +468,8 @@ def top_scorers(matches: DataFrame, timeline: DataFrame, k: int = 10) -> DataFra
     goals = goal_incidents(timeline, SCORING_DETAILS).where(
         F.col("player_id").isNotNull() & (F.col("player_id") != 0)
     )
-    goals = with_match_league(once_per_incident(goals), matches)
+    goals = with_match_league(
+        once_per_incident(goals, "event_id", "season", "player_id", "player_name", "timeline_detail"), matches)
     per = goals.groupBy("league_id", "season", "player_id").agg(
         F.count("*").alias("goals"),
         F.count_if(F.col("timeline_detail") == "Penalty").alias("penalties"),
@@ -486,7 +491,7 @@ _SCORING_SQL = ("SELECT * FROM tl WHERE timeline_type = 'Goal' AND timeline_deta
                 "AND player_id IS NOT NULL AND player_id <> 0")
 
 TOP_SCORERS_SQL = f"""
-WITH {TYPED_CTES}, g AS ({once_per_sql(_SCORING_SQL, 'timeline_id', 'timeline')}),
+WITH {TYPED_CTES}, g AS ({once_per_sql(_SCORING_SQL, 'timeline_id', 'timeline', 'event_id', 'season', 'player_id', 'player_name', 'timeline_detail')}),
 p AS (SELECT lm.league_id, g.season, g.player_id, count(*) AS goals,
              count(*) FILTER (WHERE timeline_detail = 'Penalty') AS penalties, max(player_name) AS player_name
       FROM g JOIN lm ON g.event_id = lm.event_id GROUP BY ALL),
@@ -509,7 +514,7 @@ def penalty_conversion(matches: DataFrame, timeline: DataFrame) -> DataFrame:
         (F.col("timeline_type") == "Goal") & F.col("timeline_detail").isin("Penalty", "Missed Penalty")
         & F.col("team_id").isNotNull()
     )
-    pens = with_match_league(once_per_incident(pens), matches)
+    pens = with_match_league(once_per_incident(pens, "event_id", "season", "team_id", "timeline_detail"), matches)
     per = pens.groupBy("league_id", "season", "team_id").agg(
         F.count("*").alias("penalties_taken"),
         F.count_if(F.col("timeline_detail") == "Penalty").alias("penalties_scored"),
@@ -527,7 +532,7 @@ _PENALTIES_SQL = ("SELECT * FROM tl WHERE timeline_type = 'Goal' AND timeline_de
                   "AND team_id IS NOT NULL")
 
 PENALTY_CONVERSION_SQL = f"""
-WITH {TYPED_CTES}, p AS ({once_per_sql(_PENALTIES_SQL, 'timeline_id', 'timeline')})
+WITH {TYPED_CTES}, p AS ({once_per_sql(_PENALTIES_SQL, 'timeline_id', 'timeline', 'event_id', 'season', 'team_id', 'timeline_detail')})
 SELECT lm.league_id, p.season, p.team_id, count(*) AS penalties_taken,
        count(*) FILTER (WHERE timeline_detail = 'Penalty') AS penalties_scored,
        count(*) FILTER (WHERE timeline_detail = 'Missed Penalty') AS penalties_missed,
@@ -541,7 +546,7 @@ def player_discipline(timeline: DataFrame) -> DataFrame:
         (F.col("timeline_type") == "Card") & F.col("timeline_detail").isin("Yellow Card", "Red Card")
         & F.col("player_id").isNotNull() & (F.col("player_id") != 0)
     )
-    cards = once_per_incident(cards)
+    cards = once_per_incident(cards, "event_id", "season", "player_id", "player_name", "timeline_detail")
     return cards.groupBy("season", "player_id").agg(
         F.max("player_name").alias("player_name"),
         F.count_if(F.col("timeline_detail") == "Yellow Card").alias("yellow_cards"),
@@ -558,7 +563,7 @@ _CARDS_SQL = ("SELECT * FROM tl WHERE timeline_type = 'Card' AND timeline_detail
               "AND player_id IS NOT NULL AND player_id <> 0")
 
 PLAYER_DISCIPLINE_SQL = f"""
-WITH {TYPED_CTES}, c AS ({once_per_sql(_CARDS_SQL, 'timeline_id', 'timeline')})
+WITH {TYPED_CTES}, c AS ({once_per_sql(_CARDS_SQL, 'timeline_id', 'timeline', 'event_id', 'season', 'player_id', 'player_name', 'timeline_detail')})
 SELECT season, player_id, max(player_name) AS player_name,
        count(*) FILTER (WHERE timeline_detail = 'Yellow Card') AS yellow_cards,
        count(*) FILTER (WHERE timeline_detail = 'Red Card') AS red_cards,
@@ -572,7 +577,7 @@ def yellow_card_suspensions(matches: DataFrame, timeline: DataFrame, every: int
         (F.col("timeline_type") == "Card") & (F.col("timeline_detail") == "Yellow Card")
         & F.col("player_id").isNotNull() & (F.col("player_id") != 0) & F.col("event_date").isNotNull()
     )
-    cards = with_match_league(once_per_incident(cards), matches)
+    cards = with_match_league(once_per_incident(cards, "event_id", "season", "player_id", "event_date", "minute"), matches)
     w = Window.partitionBy("player_id", "league_id", "season").orderBy(
         "event_date", F.asc_nulls_first("minute"), "timeline_id"
     )
@@ -591,7 +596,7 @@ _YELLOW_SQL = ("SELECT * FROM tl WHERE timeline_type = 'Card' AND timeline_detai
                "AND player_id IS NOT NULL AND player_id <> 0 AND event_date IS NOT NULL")
 
 YELLOW_CARD_SUSPENSIONS_SQL = f"""
-WITH {TYPED_CTES}, c AS ({once_per_sql(_YELLOW_SQL, 'timeline_id', 'timeline')}),
+WITH {TYPED_CTES}, c AS ({once_per_sql(_YELLOW_SQL, 'timeline_id', 'timeline', 'event_id', 'season', 'player_id', 'event_date', 'minute')}),
 n AS (SELECT c.player_id, lm.league_id, c.season, c.event_id, c.event_date,
              row_number() OVER (PARTITION BY c.player_id, lm.league_id, c.season
                                 ORDER BY c.event_date, c.minute NULLS FIRST, c.timeline_id) AS card_count
@@ -657,7 +662,8 @@ SELECT player_id, team_id, CAST(len AS INTEGER) AS longest_streak, start_event A
 
 def substitution_timing(timeline: DataFrame) -> DataFrame:
     subs = once_per_incident(
-        timeline.where((F.col("timeline_type") == "subst") & F.col("team_id").isNotNull())
+        timeline.where((F.col("timeline_type") == "subst") & F.col("team_id").isNotNull()),
+        "event_id", "season", "team_id", "minute",
     )
     return subs.groupBy("team_id", "season").agg(
         F.count("*").alias("substitutions"),
@@ -674,7 +680,7 @@ def substitution_timing_from(spark: SparkSession, root: str) -> DataFrame:
 _SUBS_SQL = "SELECT * FROM tl WHERE timeline_type = 'subst' AND team_id IS NOT NULL"
 
 SUBSTITUTION_TIMING_SQL = f"""
-WITH {TYPED_CTES}, s AS ({once_per_sql(_SUBS_SQL, 'timeline_id', 'timeline')})
+WITH {TYPED_CTES}, s AS ({once_per_sql(_SUBS_SQL, 'timeline_id', 'timeline', 'event_id', 'season', 'team_id', 'minute')})
 SELECT team_id, season, count(*) AS substitutions, count(DISTINCT event_id) AS matches,
        avg(minute) AS avg_minute, min(minute) AS earliest_minute
 FROM s GROUP BY ALL

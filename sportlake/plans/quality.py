@@ -167,7 +167,8 @@ def score_incident_mismatch(matches: DataFrame, timeline: DataFrame) -> DataFram
     cur = current_matches(matches).where(C.is_finished("match_status", "home_score", "away_score"))
     with_incidents = timeline.select("event_id").distinct()
     goals = once_per_incident(
-        timeline.where((F.col("timeline_type") == "Goal") & F.col("timeline_detail").isin("Normal Goal", "Penalty", "Own Goal"))
+        timeline.where((F.col("timeline_type") == "Goal") & F.col("timeline_detail").isin("Normal Goal", "Penalty", "Own Goal")),
+        "event_id", "is_home",
     ).groupBy("event_id").agg(
         F.count_if(F.col("is_home") == "Yes").alias("hg"), F.count_if(F.col("is_home") == "No").alias("ag")
     )
@@ -190,7 +191,7 @@ def score_incident_mismatch_from(spark: SparkSession, root: str) -> DataFrame:
 _GOALS = "SELECT * FROM tl WHERE timeline_type = 'Goal' AND timeline_detail IN ('Normal Goal', 'Penalty', 'Own Goal')"
 
 SCORE_INCIDENT_MISMATCH_SQL = f"""
-WITH {TYPED_CTES}, g AS ({once_per_sql(_GOALS, 'timeline_id', 'timeline')}),
+WITH {TYPED_CTES}, g AS ({once_per_sql(_GOALS, 'timeline_id', 'timeline', 'event_id', 'is_home')}),
 gc AS (SELECT event_id, count(*) FILTER (WHERE is_home = 'Yes') AS hg, count(*) FILTER (WHERE is_home = 'No') AS ag
        FROM g GROUP BY event_id),
 m AS (SELECT lm.event_id, home_score, away_score, coalesce(hg, 0) AS home_goal_incidents,

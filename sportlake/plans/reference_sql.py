@@ -104,9 +104,9 @@ TYPED_CTES = (
 )
 
 
-def once_per_sql(source: str, key: str, feed: str) -> str:
-    """One row per ``key`` from ``source``: greatest source_file, then greatest row."""
-    cols = [c for c in typed_columns(feed) if c != "source_file"]
+def once_per_sql(source: str, key: str, feed: str, *columns: str) -> str:
+    """One row per ``key`` from ``source``: greatest source_file, then greatest row, or greatest ``columns`` where named."""
+    cols = columns or [c for c in typed_columns(feed) if c != "source_file"]
     order = ", ".join(["source_file DESC NULLS LAST"] + [f"{c} DESC NULLS LAST" for c in cols])
     return (f"SELECT * EXCLUDE (rn_) FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS rn_ "
             f"FROM ({source}) WHERE {key} IS NOT NULL) WHERE rn_ = 1")
