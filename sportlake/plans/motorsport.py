@@ -13,7 +13,6 @@ publishes as dates, timestamps or numbers are typed.
 from __future__ import annotations
 
 import uuid
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -211,11 +210,6 @@ FROM g
 
 # ---------------------------------------------------------------- results
 
-def stack_seasons(*frames: DataFrame) -> DataFrame:
-    """Stack per-season tables by column name; missing columns become NULL."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
-
 def f1_race_results(results: DataFrame, calendar: DataFrame, series: str = FORMULA_1) -> DataFrame:
     """Result records of races in the series, by name, repeats kept."""
     events = calendar.where(F.trim("idLeague") == series).select(F.trim("idEvent").alias("__ev")).distinct()

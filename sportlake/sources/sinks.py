@@ -9,7 +9,6 @@ partition overwrite so only the partitions present in the input change.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -133,7 +132,3 @@ def publish(df: DataFrame, name: str, as_table: bool = False) -> DataFrame:
     else:
         df.createOrReplaceTempView(name)
     return spark.table(name)
-
-
-def with_load_time(df: DataFrame, at) -> DataFrame:
-    return df.withColumn("ingested_at", F.lit(at).cast("timestamp"))
