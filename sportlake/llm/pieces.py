@@ -2,8 +2,9 @@
 
 Merges are taken from an agenda, best score first. A keyed hash skips some of them,
 so the same key always gives the same pieces and another key gives others. No piece
-spans a change from other characters to a space, so text is encoded a word at a time
-and each worker keeps the pieces of words it has seen.
+spans a change from other characters to a space, so text is encoded a word at a time.
+Every occurrence of a word has a key of its own. Each worker keeps the merges of words
+it has seen, and merges a word anew only where the key skips one of them.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from itertools import chain, pairwise
 from zlib import crc32
 
 import numpy as np
@@ -20,19 +22,32 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sportlake.llm.text import batches
+from sportlake.llm.text import batches, mix
 
 MODEL = "piece_bpe_32k.model"
 DROPOUT, SEED = 0.1, 10
-#: Documents are dealt to so many keys, and words of up to VARIED characters, their spaces included, are merged anew
-#: for each key. Longer words are many but each is rare, so theirs vary with the seed alone.
-KEYS, VARIED = 4, 5
-KEPT_WORDS = 400_000
+#: Words whose merges a worker keeps, and words that are merged at once.
+KEPT_WORDS, MERGED_WORDS = 400_000, 1 << 14
 #: Words of more characters are encoded one by one.
 LONG_UNIT = 48
 _UNIT = re.compile(r" *[^ \n]+|\n| +")
 
 
+class KnownWords:
+    """Pieces of words of which no merge is skipped, and the merges in their order."""
+
+    def __init__(self) -> None:
+        self.numbers: dict[str, int] = {}
+        self.pieces: list[bytes] = []
+        self.merges, self.ends = np.zeros(0, dtype=np.int64), np.zeros(1, dtype=np.int64)
+
+    def add(self, units: list[str], pieces: list[bytes], merges: np.ndarray, sizes: np.ndarray) -> None:
+        self.numbers.update(zip(units, range(len(self.pieces), len(self.pieces) + len(units)), strict=True))
+        self.pieces += pieces
+        self.merges = np.concatenate([self.merges, merges])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+
+
 class Pieces:
     """A piece vocabulary with scores, where spaces stand for themselves."""
 
@@ -82,15 +97,20 @@ class Pieces:
         return np.where((at >= 0) & (self.pairs[at] == pairs), self.wholes[at], -1)
 
     @staticmethod
-    def _draw(key, at, piece):
+    def _merge(at, piece):
+        """A number for the merge that makes a piece at a place of a word; takes whole numbers or arrays of them."""
+        return (at * 0x85EBCA77 + piece * 0xC2B2AE3D) & 0xFFFFFFFF
+
+    @staticmethod
+    def _draw(key, merge):
         """32 pseudorandom bits for one candidate merge; takes whole numbers or arrays of them."""
-        x = (key * 0x9E3779B1 + at * 0x85EBCA77 + piece * 0xC2B2AE3D) & 0xFFFFFFFF
+        x = (key * 0x9E3779B1 + merge) & 0xFFFFFFFF
         x = ((x ^ (x >> 15)) * 0x2C1B3C6D) & 0xFFFFFFFF
         return x ^ (x >> 13)
 
-    def _encode_long_unit(self, unit: str, key: int, limit: int) -> list[int]:
-        """Pieces of one word with the spaces before it, from a heap of candidate merges."""
-        ids, rank, symbols, agenda = self.ids, self.rank, list(unit), []
+    def _encode_long_unit(self, unit: str, key: int, limit: int) -> tuple[list[int], list[int]]:
+        """Pieces and merges of one word with the spaces before it, from a heap of candidate merges."""
+        ids, rank, symbols, agenda, merges = self.ids, self.rank, list(unit), [], []
         after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
 
         def propose(i: int, j: int) -> None:
@@ -101,30 +121,37 @@ class Pieces:
             propose(i, i + 1)
         while agenda:
             _, i, j, m, n, piece = heapq.heappop(agenda)
-            if after[i] != j or len(symbols[i]) != m or len(symbols[j]) != n or self._draw(key, i, piece) < limit:
+            if after[i] != j or len(symbols[i]) != m or len(symbols[j]) != n or self._draw(key, merge := self._merge(i, piece)) < limit:
                 continue
+            merges.append(merge)
             symbols[i], symbols[j], after[i] = symbols[i] + symbols[j], "", after[j]
             if after[i] < len(symbols):
                 before[after[i]] = i
             propose(i, after[i])
             propose(before[i], i)
-        return [y for x in symbols if x for y in ([ids[x]] if x in ids else self._bytes(x))]
+        return [y for x in symbols if x for y in ([ids[x]] if x in ids else self._bytes(x))], merges
 
     def _bytes(self, char: str) -> list[int]:
         return [self.bytes_from + b for b in char.encode("utf-8", "surrogatepass")]
 
-    def encode_units(self, units: list[str], key: int = SEED, dropout: float = 0.0) -> list[bytes]:
-        """Pieces of many words, each with the spaces before it, as 32-bit ids.
+    def encode_units(self, units: list[str], keys: np.ndarray, dropout: float = 0.0) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+        """Encode many words, each with the spaces before it and a 32-bit key.
 
-        All words take their best merge at the same time, round after round. The few
-        long ones are left to a heap, whose work does not grow with their square.
+        Returns their pieces as 32-bit ids, the merges of all words, and how many each
+        word has. All words take their best merge at the same time, round after round.
+        The few long ones are left to a heap, whose work does not grow with their square.
         """
-        limit, keys = int(dropout * 2**32), [crc32(u.encode("utf-8", "surrogatepass"), key) for u in units]
+        limit, found = int(dropout * 2**32), [b""] * len(units)
         short = [i for i, u in enumerate(units) if len(u) <= LONG_UNIT]
-        found = [b"" if len(u) <= LONG_UNIT else array("i", self._encode_long_unit(u, k, limit)).tobytes() for u, k in zip(units, keys, strict=True)]
+        merged = [(np.zeros(0, dtype=np.int64),) * 2]
+        for i in np.setdiff1d(np.arange(len(units)), short).tolist():
+            ids, merges = self._encode_long_unit(units[i], int(keys[i]), limit)
+            found[i] = array("i", ids).tobytes()
+            merged.append((np.full(len(merges), i), np.array(merges, dtype=np.int64)))
+        numbers = np.array(short, dtype=np.int64)
         points = np.frombuffer("".join([units[i] for i in short]).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
         sizes = np.array([len(units[i]) for i in short], dtype=np.int64)
-        word, own = np.repeat(np.arange(len(short)), sizes), np.array(keys, dtype=np.int64)[short]
+        word, own = np.repeat(np.arange(len(short)), sizes), keys[numbers]
         at = np.arange(len(word)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         symbol = self.chars[points]
         symbol = np.where(symbol < 0, -1 - points.astype(np.int64), symbol)
@@ -137,9 +164,11 @@ class Pieces:
             best = np.minimum.reduceat(order, starts)
             live = best >> 32 < 1 << 30
             i = best[live] & 0xFFFFFFFF
-            skipped = self._draw(own[word[i]], at[i], whole[i]) < limit
+            merge = self._merge(at[i], whole[i])
+            skipped = self._draw(own[word[i]], merge) < limit
             whole[i[skipped]] = -1
             i = i[~skipped]
+            merged.append((numbers[word[i]], merge[~skipped]))
             symbol[i] = whole[i]
             keep = np.repeat(live, np.diff(np.append(starts, len(word))))
             done.append((word[~keep], symbol[~keep]))
@@ -158,26 +187,46 @@ class Pieces:
                 found[i] = flat[a:b]
                 if n in foreign:
                     found[i] = array("i", [y for x in array("i", flat[a:b]) for y in ([x] if x >= 0 else self._bytes(chr(-1 - x)))]).tobytes()
-        return found
+        owner, merges = (np.concatenate([x[i] for x in merged]) for i in (0, 1))
+        return found, merges[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(units))
 
-    def encode(self, texts: list[str], seed: int = SEED, dropout: float = 0.0, keys: list[int] | None = None, known: list[dict] | None = None) -> list[np.ndarray]:
+    def encode(self, texts: list[str], seed: int = SEED, dropout: float = 0.0, keys: list[int] | None = None, known: KnownWords | None = None) -> list[np.ndarray]:
         """Piece ids of each text, as if a space stood before it; an empty text has none.
 
-        `keys` has a number below KEYS for each text: texts with different numbers
-        merge their short words differently. `known` keeps the pieces of words from
-        call to call (one dict for each key and one for long words).
+        `keys` has a 32-bit number for each text. With the seed and the place of a word
+        in its text, it decides which merges of the word are skipped. `known` keeps
+        words from call to call.
         """
-        known = [{} for _ in range(KEYS + 1)] if known is None else known
-        keys = keys or [0] * len(texts)
+        known = KnownWords() if known is None else known
         parts = [_UNIT.findall(f" {t}") if t else [] for t in texts]
-        rare = known[KEYS]
-        for key in set(keys):
-            kept = known[key]
-            new = set().union(*(units for k, units in zip(keys, parts, strict=True) if k == key)) - kept.keys()
-            for units, cache, number in (([u for u in new if len(u) > VARIED and u not in rare], rare, KEYS), ([u for u in new if len(u) <= VARIED], kept, key)):
-                cache.update(zip(units, self.encode_units(units, seed * (KEYS + 1) + number, dropout), strict=True))
-            kept.update((u, rare[u]) for u in new if len(u) > VARIED)
-        return [np.frombuffer(b"".join(map(known[k].__getitem__, units)), dtype=np.int32) for k, units in zip(keys, parts, strict=True)]
+        sizes = np.array([len(x) for x in parts], dtype=np.int64)
+        bounds, units = np.concatenate([[0], np.cumsum(sizes)]), list(chain.from_iterable(parts))
+        new = list(set(units) - known.numbers.keys())
+        for a in range(0, len(new), MERGED_WORDS):
+            some = new[a : a + MERGED_WORDS]
+            known.add(some, *self.encode_units(some, np.zeros(len(some), dtype=np.int64)))
+        word = np.fromiter(map(known.numbers.__getitem__, units), dtype=np.int64, count=len(units))
+        found = list(map(known.pieces.__getitem__, word.tolist()))
+        if dropout > 0:
+            own = np.repeat(np.array(keys or [0] * len(texts), dtype=np.uint64) << np.uint64(32), sizes) + (np.arange(len(units)) - np.repeat(bounds[:-1], sizes)).astype(np.uint64)
+            own = (mix(own ^ mix(np.array([seed], dtype=np.int64).view(np.uint64))) >> np.uint64(32)).astype(np.int64)
+            again = self._with_skips(own, known.ends[word], known.ends[word + 1], known.merges, int(dropout * 2**32))
+            for a in range(0, len(again), MERGED_WORDS):
+                some = again[a : a + MERGED_WORDS]
+                for i, x in zip(some.tolist(), self.encode_units([units[i] for i in some.tolist()], own[some], dropout)[0], strict=True):
+                    found[i] = x
+        return [np.frombuffer(b"".join(found[a:b]), dtype=np.int32) for a, b in pairwise(bounds.tolist())]
+
+    def _with_skips(self, keys: np.ndarray, at: np.ndarray, ends: np.ndarray, merges: np.ndarray, limit: int) -> np.ndarray:
+        """Which words have a merge, from `at` to `ends` among all merges, that their key skips."""
+        found, left = [np.zeros(0, dtype=np.int64)], np.flatnonzero(at < ends)
+        keys, at, ends = keys[left], at[left], ends[left]
+        while len(left):
+            skipped = self._draw(keys, merges[at]) < limit
+            found.append(left[skipped])
+            on = ~skipped & (at + 1 < ends)
+            left, keys, at, ends = left[on], keys[on], at[on] + 1, ends[on]
+        return np.concatenate(found)
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.text.__getitem__, ids.tolist()))[1:].decode("utf-8", "surrogatepass")
@@ -195,13 +244,13 @@ def encode_documents(documents: DataFrame, model: str | None = None, dropout: fl
     vocabulary = documents.sparkSession.sparkContext.broadcast(Pieces.read(model or os.path.join(os.environ["TOKENIZER_DIR"], MODEL)))
 
     def encoded(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, known = vocabulary.value, [{} for _ in range(KEYS + 1)]
+        pieces, known = vocabulary.value, KnownWords()
         for part in parts:
             ids, texts = part.column(0).to_pylist(), [x or "" for x in part.column(1).to_pylist()]
             for a, b in batches(texts, 4096, 12 << 20):
-                found = pieces.encode(texts[a:b], seed, dropout, [crc32(str(i).encode(), seed) % KEYS for i in ids[a:b]], known)
-                if len(known[KEYS]) > KEPT_WORDS:
-                    known = [{} for _ in known]
+                found = pieces.encode(texts[a:b], seed, dropout, [crc32(str(i).encode()) for i in ids[a:b]], known)
+                if len(known.pieces) > KEPT_WORDS:
+                    known = KnownWords()
                 sizes = np.array([len(x) for x in found])
                 flat = pa.array(np.concatenate(found))
                 yield pa.RecordBatch.from_arrays(

@@ -136,3 +136,23 @@ def test_pieces_decode_and_match_the_library(documents):
     found = pieces.encode_documents(documents(ODD), dropout=0.3).collect()
     assert len(found) == len(ODD) and all(r.restored for r in found)
     assert pieces.encode_documents(documents([])).collect() == []
+
+
+def test_each_occurrence_of_a_word_varies(documents):
+    word = "international"
+    found = pieces.encode_documents(documents([(i, " ".join([word] * 40)) for i in range(2)]), dropout=0.3).collect()
+    text = pieces.Pieces.read(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL)).text
+    spelled = [" ".join(text[i].decode().replace(" ", "_") for i in r.pieces).split("_")[1:] for r in found]
+    assert all(r.restored for r in found) and [len(x) for x in spelled] == [40, 40]
+    assert all(len(set(x)) > 5 for x in spelled) and spelled[0] != spelled[1]
+
+
+def test_kept_merges_change_no_pieces():
+    vocabulary = pieces.Pieces.read(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL))
+    units, keys = [" international", " straßen", "  to", " " + "ab" * 40] * 50, np.arange(200) * 7919
+    merges, sizes = vocabulary.encode_units(units, keys)[1:]
+    ends = np.cumsum(sizes)
+    again = set(vocabulary._with_skips(keys, ends - sizes, ends, merges, int(0.1 * 2**32)).tolist())
+    plain, varied = (vocabulary.encode_units(units, keys, x)[0] for x in (0.0, 0.1))
+    assert 0 < len(again) < 200 and all(plain[i] == varied[i] for i in set(range(200)) - again)
+    assert vocabulary.decode(vocabulary.encode(["b" * 90], dropout=0.1)[0]) == "b" * 90
