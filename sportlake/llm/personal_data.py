@@ -1,15 +1,17 @@
 """Personal data: rules find the certain spans, boosted trees pick further ones from loose candidates.
 
 High-recall patterns propose overlapping spans of number-like and address-like text.
-Boosted trees see their format and context and learn, from candidates that the rules
-confirm, what personal data looks like. A threshold calibrated on held-back
-candidates decides which others are redacted too.
+Boosted trees see their format and context. They learn from the spans that the rules
+confirm, each written in other ways that the rules miss, and from harmless text such as
+dates and order numbers in the same places. A threshold calibrated on all held-back
+examples decides which candidates are redacted too.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from zlib import crc32
 
 import pandas as pd
 import pyarrow as pa
@@ -31,7 +33,7 @@ _NUMBERS = {
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 _CANDIDATES = {"number": (re.compile(r"\+?\(?[0-9][0-9().\x20/-]{5,}[0-9]"), re.compile(r"[0-9]{7,}")), "address": (re.compile(r"[^\s@]{1,64}@[^\s@]{1,255}"),)}
-#: Candidates that the trees are fitted to at most, share of true ones that the threshold must reach, and tree sizes.
+#: Examples that the trees are fitted to at most, share of true ones that the threshold must reach, and tree sizes.
 FITTED, PRECISION, TREES, DEPTH = 200_000, 0.95, 10, 4
 FEATURES = 14
 
@@ -80,49 +82,82 @@ def _features(text: str, start: int, end: int) -> list[float]:
     ]
 
 
-def candidates(text: str, certain: list[tuple[str, int, int]]) -> list[tuple[str, int, int, float, list[float]]]:
-    """Loose spans with their features; the label tells whether the rules confirm exactly this span."""
+def _other_forms(kind: str, span: str) -> tuple[list[str], list[str]]:
+    """Other ways to write a confirmed span, and harmless text that looks like it."""
+    if kind == "email":
+        name, host = span.split("@")
+        return [span, f"{name}@ü{host}", f"{name}@{host.replace('.', 'é.', 1)}"], [f"{name}@{host.split('.')[0]}", f"@{host.split('.')[0]}"]
+    if kind == "ip":  # all valid ones are confirmed, so what else has this form is none
+        return [], [f"{part}{span[span.index('.') :]}" for part in (999, 2024)]
+    digits, draw = re.sub("[^0-9]", "", span), crc32(span.encode())
+    year, month, day = 1950 + draw % 90, 1 + draw // 90 % 12, 1 + draw // 1080 % 28
+    harmless = [f"{year}-{month:02}-{day:02}", f"{day:02}.{month:02}.{year}", f"{month:02}/{day:02}/{year}", f"{year}-{month:02}-{day:02} {draw % 24:02}", f"{year}-{year + 1}"]
+    harmless += [digits[-n:] for n in (7, 8, 9, 10, 12)]
+    if kind == "phone":
+        local = re.sub(r"\A\+[0-9]{1,3}[\x20.-]*(?=[(0-9])", "", span) if re.search("[^0-9]", span[1:]) else span[1:]
+        return [local, span[1:], *(sep.join(re.findall("[0-9]+", local)) for sep in (" ", "-", ".", "/", ""))], harmless
+    wrong = digits[:-1] + str((int(digits[-1]) + 1 + draw % 9) % 10)
+    grouped = lambda x, sep: sep.join(x[i : i + 4] for i in range(0, len(x), 4))
+    return [span, f"{digits} {digits}", *(grouped(digits, sep) for sep in " -./")], [*harmless, wrong, f"{wrong} {wrong}", *(grouped(wrong, sep) for sep in " -./")]
+
+
+def examples(text: str, certain: list[tuple[str, int, int]]) -> list[tuple[float, list[float]]]:
+    """Labels and features of personal and harmless text in the places of the confirmed spans."""
+    found = []
+    for kind, start, end in certain:
+        before, after = text[max(0, start - 12) : start], text[end : end + 2]
+        personal, harmless = _other_forms(kind, text[start:end])
+        inside = [("e", re.sub("[^0-9]", "", x), "b") for x in personal if kind in ("card", "phone")]  # digits of a longer token
+        for label, left, form, right in [*((1.0, "", x, "") for x in personal), *((0.0, "", x, "") for x in harmless), *((0.0, *x) for x in inside)]:
+            at = len(before) + len(left)
+            found.append((label, _features(before + left + form + right + after, at, at + len(form))))
+    return found
+
+
+def candidates(text: str, certain: list[tuple[str, int, int]]) -> list[tuple[str, int, int, list[float]]]:
+    """Loose spans that the rules do not confirm, with their features."""
     known = {x[1:] for x in certain}
     spans = {m.span(): kind for kind, patterns in _CANDIDATES.items() for p in patterns for m in p.finditer(text)}
-    return [(kind, a, b, float((a, b) in known), _features(text, a, b)) for (a, b), kind in sorted(spans.items())]
+    return [(kind, a, b, _features(text, a, b)) for (a, b), kind in sorted(spans.items()) if (a, b) not in known]
 
 
 _SPANS = "array<struct<kind:string,start:int,end:int>>"
-_LOOSE = "array<struct<kind:string,start:int,end:int,label:double,features:array<double>>>"
+_LOOSE = "array<struct<kind:string,start:int,end:int,features:array<double>>>"
+_EXAMPLES = "array<struct<label:double,features:array<double>>>"
 
 
 def _scanned(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span = [("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]
-    loose = pa.struct([*span, ("label", pa.float64()), ("features", pa.list_(pa.float64()))])
+    features = ("features", pa.list_(pa.float64()))
     for part in parts:
         texts = part.column(1).to_pylist()
         for a, b in batches(texts):
             certain = [certain_spans(t or "") for t in texts[a:b]]
-            more = [candidates(t or "", c) for t, c in zip(texts[a:b], certain, strict=True)]
+            more, shown = ([f(t or "", c) for t, c in zip(texts[a:b], certain, strict=True)] for f in (candidates, examples))
             named = lambda rows, names: [[dict(zip(names, x, strict=True)) for x in row] for row in rows]
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column(0).slice(a, b - a),
                     pa.array(named(certain, ["kind", "start", "end"]), pa.list_(pa.struct(span))),
-                    pa.array(named(more, ["kind", "start", "end", "label", "features"]), pa.list_(loose)),
+                    pa.array(named(more, ["kind", "start", "end", "features"]), pa.list_(pa.struct([*span, features]))),
+                    pa.array(named(shown, ["label", "features"]), pa.list_(pa.struct([("label", pa.float64()), features]))),
                 ],
-                ["doc_id", "certain", "loose"],
+                ["doc_id", "certain", "loose", "examples"],
             )
 
 
-def _accepted(loose: DataFrame) -> DataFrame | None:
-    """Candidates that the rules do not confirm but the trees accept, or None if there is nothing to learn from."""
-    n, positive = loose.agg(F.count("*"), F.sum("label")).first()
+def _accepted(loose: DataFrame, shown: DataFrame) -> DataFrame | None:
+    """Candidates that the trees accept, or None if there is nothing to learn from."""
+    shown = shown.withColumn("vector", array_to_vector("features")).withColumn("fold", F.pmod(F.xxhash64("row"), F.lit(4)))  # all examples of a text are in one fold
+    n, positive = shown.where("fold > 0").agg(F.count("*"), F.sum("label")).first()
     if not n or positive in (0.0, float(n)):
         return None
-    rows = loose.withColumn("vector", array_to_vector("features"))
-    draw = F.pmod(F.xxhash64("row", "start", "end"), F.lit(1 << 30)) / (1 << 30)
-    sample = rows.where(draw < FITTED / n).withColumn("fold", F.pmod(F.xxhash64("end", "row"), F.lit(4)))
-    model = GBTClassifier(featuresCol="vector", labelCol="label", maxIter=TREES, maxDepth=DEPTH, seed=4).fit(sample.where("fold > 0"))
+    draw = F.pmod(F.xxhash64("row", "features"), F.lit(1 << 30)) / (1 << 30)
+    model = GBTClassifier(featuresCol="vector", labelCol="label", maxIter=TREES, maxDepth=DEPTH, seed=4).fit(shown.where("fold > 0").where(draw < FITTED / n))
     scored = lambda df: model.transform(df).withColumn("chance", F.round(vector_to_array("probability")[1], 2))
-    steps = scored(sample.where("fold = 0")).groupBy("chance").agg(F.count("*").alias("n"), F.sum("label").alias("true")).orderBy(F.desc("chance")).toPandas()
+    steps = scored(shown.where("fold = 0")).groupBy("chance").agg(F.count("*").alias("n"), F.sum("label").alias("true")).orderBy(F.desc("chance")).toPandas()
     precise = steps.chance[steps.true.cumsum() / steps.n.cumsum() >= PRECISION]
-    return scored(rows.where("label = 0")).where(F.col("chance") >= (precise.min() if len(precise) else 2.0))
+    return scored(loose.withColumn("vector", array_to_vector("features"))).where(F.col("chance") >= (precise.min() if len(precise) else 2.0))
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
@@ -134,9 +169,9 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     accept (number and address) where it overlaps no other span.
     """
     checkpoint_dir(documents.sparkSession)
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_scanned, f"doc_id long, certain {_SPANS}, loose {_LOOSE}")
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_scanned, f"doc_id long, certain {_SPANS}, loose {_LOOSE}, examples {_EXAMPLES}")
     rows = rows.withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    accepted = _accepted(rows.select("row", F.inline("loose")))
+    accepted = _accepted(rows.select("row", F.inline("loose")), rows.select("row", F.inline("examples")))
     if accepted is None:
         return rows.select("doc_id", "certain", F.col("certain").alias("spans"))
     more = accepted.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("more"))

@@ -64,6 +64,13 @@ def test_personal_data_of_odd_rows(documents):
     assert personal_data.find_personal_data(documents([])).collect() == []
 
 
+def test_trees_find_phone_numbers_that_the_rules_miss(documents):
+    made_up = ["ask (017) 555-7713 today", "ask 017-555-7713 today", "due 2024-03-15 today", "order 123456789 today"]  # like all numbers here, made up for the test
+    rows = [(i, f"call +1 (0{i % 90 + 10}) 555-{7000 + i} or write") for i in range(200)] + [(1000 + i, t) for i, t in enumerate(made_up)]
+    found = personal_data.find_personal_data(documents(rows)).where("doc_id >= 1000").orderBy("doc_id").collect()
+    assert [[made_up[i][x.start : x.end] for x in r.spans] for i, r in enumerate(found)] == [["(017) 555-7713"], ["017-555-7713"], [], []]
+
+
 def test_language_model_counts_and_prefers_the_known(documents):
     rng = random.Random(6)
     words = ["".join(rng.choices(["ka", "to", "mi", "re"], k=rng.choice([1, 2, 3]))) for _ in range(60)]
