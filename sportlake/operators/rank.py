@@ -18,11 +18,12 @@ from sportlake.session import checkpoint_dir
 
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "row_number",
-                      partitions: int | None = None) -> DataFrame:
-    """Append ``name`` (int): the row's 1-based position in ``order``.
+                      partitions: int | None = None, kind: str = "int") -> DataFrame:
+    """Append ``name``: the row's 1-based position in ``order``.
 
     ``order`` should be a total order (end it with a unique key), otherwise
-    tied rows are numbered in an arbitrary but consistent way.
+    tied rows are numbered in an arbitrary but consistent way. ``kind`` is the
+    type of the new column; tables of over two billion rows need ``long``.
     """
     spark = df.sparkSession
     p = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -39,5 +40,5 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_numbe
     offsets = sizes.select("__part", F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__offset"))
     return parted.join(F.broadcast(offsets), "__part").select(
         *[F.col(c) for c in df.columns],
-        (F.col("__offset") + F.col("__local") + 1).cast("int").alias(name),
+        (F.col("__offset") + F.col("__local") + 1).cast(kind).alias(name),
     )
