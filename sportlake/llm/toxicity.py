@@ -60,7 +60,7 @@ class ProximalRegression:
     """State of an FTRL-proximal learner: per bucket, adjusted gradient sums and sums of squared gradients."""
 
     def __init__(self) -> None:
-        self.gradients, self.squares = np.zeros(1 << BITS), np.zeros(1 << BITS)
+        self.gradients, self.squares = np.zeros((2, 1 << BITS), dtype=np.float32)
 
     def weights(self, at: np.ndarray | slice = slice(None)) -> np.ndarray:
         z, n = self.gradients[at], self.squares[at]
@@ -77,23 +77,24 @@ class ProximalRegression:
         """Learn from `text` and `label` of each partition in turn, starting each epoch from the averaged states."""
 
         def learner(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own, before = ProximalRegression(), self.squares
-            own.gradients, own.squares = self.gradients.copy(), before.copy()
+            own, rows = ProximalRegression(), 0
+            own.gradients, own.squares = self.gradients.copy(), self.squares.copy()
             for part in parts:
+                rows += part.num_rows
                 for found, label in zip(texts_features(part.column(0).to_pylist()), part.column(1).to_pylist(), strict=True):
                     own.learn(words.distinct(found), label)
-            met = np.flatnonzero(own.squares != before)
-            if len(met):
-                state = np.stack([met, own.gradients[met], own.squares[met]])
-                yield pa.RecordBatch.from_arrays([pa.array([state.tobytes()], pa.binary())], ["state"])
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in (own.gradients, own.squares)], ["gradients", "squares"])
 
         for _ in range(EPOCHS):
-            total = np.zeros((3, 1 << BITS))
-            for row in learnt.mapInArrow(learner, "state binary").collect():
-                met, *state = np.frombuffer(row.state).reshape(3, -1)
-                total[:, met.astype(np.int64)] += [np.ones(len(met)), *state]
-            met = total[0] > 0
-            self.gradients[met], self.squares[met] = total[1:, met] / total[0, met]
+            total, learners = np.zeros((2, 1 << BITS), dtype=np.float32), np.zeros(1 << BITS, dtype=np.float32)
+            for state in learnt.mapInArrow(learner, "gradients binary, squares binary").collect():
+                gradients, squares = (np.frombuffer(x, dtype=np.float32) for x in state)
+                met = squares != self.squares
+                total[:, met] += gradients[met], squares[met]
+                learners += met
+            met = learners > 0
+            self.gradients[met], self.squares[met] = total[:, met] / learners[met]
         return self
 
 
@@ -116,7 +117,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, learn: Column) -> Da
         source.join(F.broadcast(sample), "doc_id")  # LEARNT_ROWS bounds the sample
         .repartition(SHARDS, F.pmod(place, F.lit(SHARDS))).sortWithinPartitions(place, "doc_id", "text").select("text", "label").checkpoint()
     )
-    weights = ProximalRegression().fit(learnt).weights().astype(np.float32)
+    weights = ProximalRegression().fit(learnt).weights()
 
     def scored(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
