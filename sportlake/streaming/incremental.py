@@ -52,7 +52,9 @@ def _read_before(spark: SparkSession, path: str, schema: T.StructType, batch_id:
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
     try:
         return spark.read.schema(full).parquet(path).where(F.col("batch_id") < batch_id)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
 
 
@@ -64,6 +66,24 @@ def _run(stream: DataFrame, fn, checkpoint: str, output_mode: str = "append") ->
     q.awaitTermination()
 
 
+# -------------------------------------------------------------- landed names
+
+LANDED_NAMES = "payload_id bigint, feed string, file_name string, endpoint string, http_status int, fetched_at timestamp, has_body boolean"
+
+
+def log_landed_names(spark: SparkSession, root: str, log: str, table: str = "landed_payloads") -> DataFrame:
+    """Extend the log of landed responses by what has come in since the last call; returns the whole log.
+
+    The log has everything that planning needs to know about a response. Bodies are read
+    once in their life, to see whether there is one; whoever asks the log reads none.
+    """
+    landed = stream_table(spark, root, table, LANDED_PAYLOADS_SCHEMA)
+    names = landed.select("payload_id", "feed", "file_name", "endpoint", "http_status", "fetched_at", F.col("body").isNotNull().alias("has_body"))
+    query = names.writeStream.format("parquet").option("checkpointLocation", f"{log}/checkpoint").trigger(availableNow=True).start(f"{log}/names")
+    query.awaitTermination()
+    return spark.read.schema(LANDED_NAMES).parquet(f"{log}/names")
+
+
 # -------------------------------------------------------- incremental ingest
 
 def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str) -> None:
@@ -99,7 +119,9 @@ def ingest_new_payloads(spark: SparkSession, root: str, out: str, checkpoint: st
 def ingested_timeline(spark: SparkSession, out: str) -> DataFrame:
     try:
         return spark.read.parquet(f"{out}/timeline").select(*INGESTED_COLUMNS)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         schema = ", ".join(f"{c} string" for c in INGESTED_COLUMNS)
         return spark.createDataFrame([], schema)
 
