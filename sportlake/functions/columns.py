@@ -17,6 +17,9 @@ _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _ISO_TIMESTAMP = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2})(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 # A season such as 2024-2025, as a whole token; a schedule's name has the league id before it.
 _SEASON_IN_NAME = r"(?<![0-9])(?<!^events-)([0-9]{4}-[0-9]{4})(?![0-9])"
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:[.][0-9]+)?(?:[eE][+-]?[0-9]+)?"
+# Numbers that a parser would write back differently: with a fraction or exponent, minus zero, or very long.
+_FRAGILE_NUMBER = r"(^|[:,\[])[ \t\r\n]*-?(0[.eE]|[0-9]+[.eE]|[0-9]{18}|(?<=-)0)"
 DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
@@ -124,3 +127,16 @@ def is_finished(status, home_score, away_score) -> Column:
         & _c(home_score).isNotNull()
         & _c(away_score).isNotNull()
     )
+
+
+def parse_json(c) -> Column:
+    """JSON text to a variant that holds each number as text, exactly as sent.
+
+    ``25.0``, ``1.50`` and ``1e3`` come back unchanged when read as strings. Invalid JSON gives NULL.
+    """
+    text = _c(c)
+    # Control characters, which JSON cannot hold, stand in for escaped backslashes and quotes; then quotes only part strings from the rest.
+    plain = F.replace(F.replace(text, F.lit("\\\\"), F.lit("\x01")), F.lit('\\"'), F.lit("\x02"))
+    parts = F.transform(F.split(plain, '"'), lambda part, i: F.when(i % 2 == 0, F.regexp_replace(part, _JSON_NUMBER, '"$0"')).otherwise(part))
+    quoted = F.replace(F.replace(F.array_join(parts, '"'), F.lit("\x02"), F.lit('\\"')), F.lit("\x01"), F.lit("\\\\"))
+    return F.try_parse_json(F.when(text.rlike(_FRAGILE_NUMBER) & ~text.rlike("[\x01\x02]"), quoted).otherwise(text))

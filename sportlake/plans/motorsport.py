@@ -307,7 +307,7 @@ def latest_per_file(payloads: DataFrame) -> DataFrame:
 def result_array_status(payloads: DataFrame) -> DataFrame:
     """Each considered race-result response with its parsed body and a reject reason."""
     f1 = latest_per_file(payloads.where(F.col("feed") == "f1_results"))
-    v = F.try_parse_json("body")
+    v = C.parse_json("body")
     reason = (
         F.when(F.col("http_status") != 200, F.concat(F.lit("http_"), F.col("http_status").cast("string")))
         .when(F.col("body").isNull(), F.lit("empty_body"))

@@ -179,7 +179,7 @@ def read_record_arrays(spark: SparkSession, path: str, schema: T.StructType) ->
     """
     files = spark.read.text(path, wholetext=True).select(
         F.col("value").alias("body"), F.col("_metadata.file_path").alias("source_file"))
-    v = F.try_parse_json("body")
+    v = C.parse_json("body")
     typed = files.select("source_file", v.alias("v"))
     shape = F.schema_of_variant("v")
     rejected = typed.where(F.col("v").isNull() | ~shape.startswith("ARRAY")).select(
