@@ -17,6 +17,7 @@ JOBS = [
     ("race_calendar_requests", I.race_calendar_requests_from, I.RACE_CALENDAR_REQUESTS_SQL),
     ("refetch_requests", I.refetch_requests_from, I.REFETCH_REQUESTS_SQL),
     ("race_results_from_files", D.race_results_from_files_job, D.RACE_RESULTS_FROM_FILES_SQL),
+    ("apply_file_delivery", D.apply_file_delivery_job, D.APPLY_FILE_DELIVERY_SQL),
     ("schedule_changes", D.schedule_changes_from, D.SCHEDULE_CHANGES_SQL),
 ]
 
