@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sportlake.functions import columns as C
-from sportlake.session import run_folder
+from sportlake.session import checkpoint_dir, run_folder
 from sportlake.sources.feeds import FEED_FIELDS, feed_table_schema, read_feed, read_landed_payloads
-from sportlake.sources.sinks import load_ndjson_table, publish, read_seasons, write_season
+from sportlake.sources.sinks import load_ndjson_table, publish, read_seasons, write_ndjson, write_season
+from sportlake.sources.versions import NewVersion, bucket_of, read_tables
 
 FORMULA_1 = "4370"
 
@@ -332,14 +333,15 @@ def rejected_result_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def season_results_from_payloads_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Parse landed race results, report rejected files, append accepted records by season."""
-    store = store or run_folder(spark, "f1-payload-results")
-    payloads = read_landed_payloads(spark, root)
-    rejected_result_payloads(payloads).write.mode("append").parquet(f"{store}/rejected")
-    records = season_results_from_payloads(payloads)
-    records.write.mode("append").partitionBy("strSeason").parquet(f"{store}/results")
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in ["file_name", *RESULT_FIELDS]])
-    return spark.read.schema(schema).parquet(f"{store}/results").select("file_name", *RESULT_FIELDS)
+    """Add the race results of landed files to ``store``, each file once, and report rejected files there."""
+    version = NewVersion(spark, store or run_folder(spark, "f1-payload-results"))
+    payloads, number = read_landed_payloads(spark, root), len(version.before.get("results", ())) + 1
+    for table, rows in (("results", season_results_from_payloads(payloads)), ("rejected", rejected_result_payloads(payloads))):
+        if table in version.before:
+            rows = rows.join(version.read(table).select("file_name").distinct(), "file_name", "left_anti")
+        version.write(rows, table, part=number)
+    version.commit()
+    return read_tables(spark, version.store)["results"]
 
 
 _RESULT_COLS_SQL = ", ".join(f"json_extract_string(e, '$.{f}') AS {f}" for f in RESULT_FIELDS)
@@ -354,6 +356,59 @@ SELECT file_name, {_RESULT_COLS_SQL} FROM e WHERE json_type(e) = 'OBJECT'
 """
 
 
+# ---------------------------------------------------------- daily refresh
+
+def newest_race_records(payloads: DataFrame) -> DataFrame:
+    """Result records of landed files as stored ones, for each race those of the file fetched last (ties: larger payload_id)."""
+    race, records = F.trim("idEvent").alias("race"), season_results_from_payloads(payloads)
+    fetched = payloads.where(F.col("feed") == "f1_results").groupBy("file_name").agg(F.max(F.struct("fetched_at", "payload_id")).alias("at"))
+    last = records.select(race, "file_name").distinct().join(fetched, "file_name").groupBy("race").agg(F.max_by("file_name", "at").alias("file_name"))
+    return records.withColumn("race", race).join(last, ["race", "file_name"]).select(*RESULT_FIELDS, F.col("file_name").alias("source_file"))
+
+
+def refresh_race_tables(stored: DataFrame, calendar: DataFrame, payloads: DataFrame, store: str, series: str = FORMULA_1,
+                        as_table: bool = False) -> DataFrame:
+    """Fold newly landed race results into the stored ones, then publish the series' calendar and results.
+
+    ``stored`` counts only for a new ``store``; after that its own tables do. New records of
+    a race replace all that are stored for it. Only the parts of the seasons concerned are
+    rewritten, and calendar, results and the list of rejected responses change in one step.
+    Publishes ``f1_calendar`` and ``f1_race_results``, and returns the latter.
+    """
+    spark, version = stored.sparkSession, NewVersion(stored.sparkSession, store)
+    new, race, part = newest_race_records(payloads).checkpoint(), F.trim("idEvent"), bucket_of("strSeason", version.buckets)
+    races, touched = new.select(race.alias("race")).distinct(), None
+    if "results" in version.before:
+        stored = version.read("results")
+        replaced = stored.join(races, race == F.col("race"), "left_semi").select("strSeason").union(new.select("strSeason"))
+        touched = {r[0] for r in replaced.select(part).distinct().collect()}
+        stored = version.read("results", touched)
+    version.write(stored.join(races, race == F.col("race"), "left_anti").unionByName(new), "results", "strSeason", touched)
+    version.write(series_races(calendar, series), "races", "strSeason")
+    version.write(rejected_result_payloads(payloads), "rejected")
+    version.commit()
+    tables = read_tables(spark, store)
+    publish(f1_calendar(tables["races"], series), "f1_calendar", as_table)
+    return publish(f1_race_results(tables["results"], calendar, series), "f1_race_results", as_table)
+
+
+def refresh_race_tables_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Refresh the Formula 1 tables from the landed files and responses under ``root``."""
+    checkpoint_dir(spark)
+    feeds = (read_feed(spark, root, "motor_results"), read_feed(spark, root, "motor_calendar"), read_landed_payloads(spark, root))
+    return refresh_race_tables(*feeds, store or run_folder(spark, "race-tables"))
+
+
+REFRESH_RACE_TABLES_SQL = f"""
+WITH n AS ({SEASON_RESULTS_FROM_PAYLOADS_SQL}),
+t AS (SELECT file_name, max((fetched_at, payload_id)) AS fetched FROM landed_payloads WHERE feed = 'f1_results' GROUP BY file_name),
+w AS (SELECT trim(idEvent, ' ') AS race, arg_max(file_name, fetched) AS file_name FROM n JOIN t USING (file_name) WHERE idEvent IS NOT NULL GROUP BY ALL),
+r AS (SELECT {", ".join(RESULT_FIELDS)}, source_file FROM motor_results WHERE trim(idEvent, ' ') NOT IN (SELECT race FROM w)
+      UNION ALL SELECT {", ".join(f"n.{f}" for f in RESULT_FIELDS)}, n.file_name FROM n JOIN w ON trim(n.idEvent, ' ') = w.race AND n.file_name = w.file_name)
+SELECT * FROM r WHERE trim(idEvent, ' ') IN (SELECT trim(idEvent, ' ') FROM motor_calendar WHERE trim(idLeague, ' ') = '4370')
+"""
+
+
 def race_result_requests(calendar: DataFrame, results: DataFrame, payloads: DataFrame,
                          series: str = FORMULA_1) -> DataFrame:
     """Result requests for finished series races neither loaded nor landed."""
@@ -389,8 +444,7 @@ def export_calendar_ndjson(spark: SparkSession, calendar: DataFrame, folder: str
                            series: str = FORMULA_1) -> DataFrame:
     """Write each season's races as NDJSON (explicit nulls), then load them
     into ``table``, replacing its rows."""
-    races = series_races(calendar, series).drop("source_file")
-    races.write.mode("overwrite").option("ignoreNullFields", False).partitionBy("strSeason").json(folder)
+    write_ndjson(series_races(calendar, series).drop("source_file"), folder, "strSeason")
     schema = T.StructType([T.StructField(f, T.StringType()) for f in FEED_FIELDS["motor_calendar"]])
     return load_ndjson_table(spark, folder, table, schema)
 

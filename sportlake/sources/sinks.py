@@ -8,9 +8,13 @@ partition overwrite so only the partitions present in the input change.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Partition column of data kept by season; the season itself stays in the records.
+SEASON_PART = "season_part"
+
 
 def write_parquet(df: DataFrame, path: str) -> str:
     """Replace a dataset in full."""
@@ -18,17 +22,17 @@ def write_parquet(df: DataFrame, path: str) -> str:
     return path
 
 
-def write_ndjson(df: DataFrame, path: str) -> str:
-    """One JSON record per line; NULL fields are written as explicit nulls."""
-    df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+def write_ndjson(df: DataFrame, path: str, season_col: str | None = None) -> str:
+    """One JSON record per line, in a folder per season if wanted; NULL fields are written as explicit nulls."""
+    writer = df.write if season_col is None else df.withColumn(SEASON_PART, season_part(season_col)).write.partitionBy(SEASON_PART)
+    writer.mode("overwrite").option("ignoreNullFields", False).json(path)
     return path
 
 
 def read_ndjson(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
+    if schema is None:
+        return spark.read.json(path)
+    return spark.read.schema(schema).json(path).select(*schema.names)
 
 
 def load_ndjson_table(spark: SparkSession, path: str, table: str, schema: T.StructType | None = None) -> DataFrame:
@@ -37,6 +41,11 @@ def load_ndjson_table(spark: SparkSession, path: str, table: str, schema: T.Stru
     return spark.table(table)
 
 
+def season_part(season: str) -> Column:
+    """Partition value of a season. A partition column alone cannot tell NULL from empty text."""
+    return F.coalesce(F.concat(F.lit("s"), F.col(season)), F.lit("none"))
+
+
 def write_season(df: DataFrame, path: str, season_col: str = "strSeason", fmt: str = "parquet") -> bool:
     """Replace only the seasons present in ``df`` under ``path``.
 
@@ -46,9 +55,9 @@ def write_season(df: DataFrame, path: str, season_col: str = "strSeason", fmt: s
     if df.isEmpty():
         return False
     (
-        df.write.mode("overwrite")
+        df.withColumn(SEASON_PART, season_part(season_col)).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(season_col)
+        .partitionBy(SEASON_PART)
         .format(fmt)
         .save(path)
     )
@@ -56,9 +65,8 @@ def write_season(df: DataFrame, path: str, season_col: str = "strSeason", fmt: s
 
 
 def read_seasons(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """Read a season-partitioned dataset; the declared schema keeps the
-    partition column as text (inference would make ``2024`` an integer)."""
-    return spark.read.schema(schema).format(fmt).load(path)
+    """Read what ``write_season`` stored, with the columns of ``schema``."""
+    return spark.read.schema(schema).format(fmt).load(path).select(*schema.names)
 
 
 def write_csv_snapshot(df: DataFrame, path: str) -> str:
