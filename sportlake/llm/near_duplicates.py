@@ -122,11 +122,11 @@ def _confirmed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _links_in_blocks(rows: pd.DataFrame) -> pd.DataFrame:
-    """Links across components within each pair of blocks of a bucket.
+    """Pairs of components that a link joins, within each pair of blocks of a bucket.
 
     Two documents that share several bands are compared in the first of them only.
     """
-    found = []
+    found = set()
     for (band, i, j, _), part in rows.groupby(["band", "first_block", "second_block", "bucket"], sort=False):
         left, right = (part, part) if i == j else (part[part.block == i], part[part.block == j])
         if not len(left) or not len(right):
@@ -140,8 +140,8 @@ def _links_in_blocks(rows: pd.DataFrame) -> pd.DataFrame:
             at = np.flatnonzero((first == band) & (components[1] != components[0][x]) & (SHARE[1] * smaller >= SHARE[0] * larger) & ((ids[1] > ids[0][x]) | (i != j)))
             if len(at):
                 at = at[plausible((one[x] > two[at]).sum(1), (one[x] < two[at]).sum(1), np.full(len(at), sizes[0][x]), sizes[1][at])]
-            found += [(ids[0][x], ids[1][y]) for y in at if linked(sets[0][x], sets[1][y])]
-    return pd.DataFrame(found, columns=["src", "dst"], dtype="int64")
+            found |= {(components[0][x], components[1][y]) for y in at if linked(sets[0][x], sets[1][y])}
+    return pd.DataFrame(list(found), columns=["src", "dst"], dtype="int64")
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -174,7 +174,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     hubs = sets.select(F.col("id").alias("src"), F.col("registers").alias("other_registers"), F.col("shingles").alias("other_shingles"))
     links = stars.join(hubs, "src").join(sets.withColumnRenamed("id", "dst"), "dst").mapInArrow(_confirmed, "src long, dst long").checkpoint()
 
-    labelled = members.join(connected_components(links).withColumnRenamed("vertex", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    first = connected_components(links).withColumnRenamed("vertex", "id")
+    labelled = members.join(first, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     block = F.pmod(F.xxhash64("id"), F.ceil(F.col("members") / BLOCK)).cast("int")
     other = F.explode(F.sequence(F.lit(0), (F.ceil(F.col("members") / BLOCK) - 1).cast("int")))
@@ -186,9 +187,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     )
     cell = F.pmod(F.xxhash64("bucket", "first_block", "second_block"), F.lit(1 + blocks.count() // CELL))
     cells = blocks.join(sets, "id").withColumn("size", F.length("shingles") / 8).withColumn("cell", cell)
-    more = cells.groupBy("cell").applyInPandas(_links_in_blocks, "src long, dst long")
-    components = connected_components(links.union(more)).select(F.col("vertex").alias("id"), "component")
-    labels = classes.join(components, "id", "left").select("key_1", "key_2", F.coalesce("component", "id").alias("component_id"))
+    joined = connected_components(cells.groupBy("cell").applyInPandas(_links_in_blocks, "src long, dst long").checkpoint())
+    labels = (
+        classes.join(first, "id", "left").withColumn("vertex", F.coalesce("component", "id"))
+        .join(joined.withColumnRenamed("component", "whole"), "vertex", "left").select("key_1", "key_2", F.coalesce("whole", "vertex").alias("component_id"))
+    )
     own = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component_id"))
     return (
         sketches.drop("registers")
