@@ -4,6 +4,10 @@ The rule looks at each hash alone, so the fingerprint of a union is the union of
 fingerprints, and the share of a short text that lies in a long one can be read
 from the two sketches however unequal they are. The size of a fingerprint follows
 the size of its text.
+
+A short text may have few hashes below the fraction, or none. Its fingerprint then
+goes on to the LEAST smallest hashes, and says how far it reaches. Two fingerprints
+are compared only as far as both reach.
 """
 
 from __future__ import annotations
@@ -17,19 +21,25 @@ from pyspark.sql.types import StringType
 
 from sportlake.llm import text as words
 
-#: One of so many shingle hashes is kept.
-SCALE = 8
+#: One of so many shingle hashes is kept, but at least LEAST of a text.
+SCALE, LEAST = 8, 8
+_FRACTION, _EVERYTHING = 2**32 // SCALE - 1, 2**32 - 1
 
 
-def sketch(shingles: np.ndarray) -> np.ndarray:
-    """The kept hashes, as 32-bit values in ascending order.
+def sketch(hashes: np.ndarray, reach: int = _EVERYTHING) -> np.ndarray:
+    """How far the sketch reaches, then all hashes up to there in ascending order.
 
-    If none is below the threshold, the smallest stands in, so only texts without
-    words have an empty sketch.
+    `hashes` are the distinct 32-bit hashes of a text up to `reach`. Nothing is left of no hashes.
     """
-    shingles = words.distinct(shingles)
-    kept = shingles[: max(1, np.searchsorted(shingles, np.uint64(2**64 // SCALE)))]
-    return words.distinct((kept >> np.uint64(29)).astype(np.uint32))
+    kept = hashes[: np.searchsorted(hashes, _FRACTION, side="right")]
+    if len(kept) >= LEAST:
+        reach = _FRACTION
+    elif len(hashes) > LEAST or reach < _EVERYTHING:
+        kept = hashes[:LEAST]
+        reach = kept[-1]
+    else:
+        kept = hashes
+    return np.concatenate([[reach], kept]).astype(np.uint32) if len(kept) else kept.astype(np.uint32)
 
 
 def encode(kept: np.ndarray) -> str:
@@ -41,8 +51,11 @@ def decode(fingerprint: str | None) -> np.ndarray:
 
 
 def merged(fingerprints: list[str | None]) -> str:
-    """The fingerprint of all the texts together."""
-    return encode(words.distinct(np.concatenate([decode(x) for x in fingerprints] or [decode("")])))
+    """The fingerprint of all the texts' shingles together."""
+    sketches = [x for x in map(decode, fingerprints) if len(x)]
+    reach = min((int(x[0]) for x in sketches), default=_EVERYTHING)
+    hashes = words.distinct(np.concatenate([x[1:] for x in sketches] or [decode("")]))
+    return encode(sketch(hashes[: np.searchsorted(hashes, reach, side="right")], reach))
 
 
 def fingerprints(texts: list[str | None]) -> list[str]:
@@ -50,19 +63,25 @@ def fingerprints(texts: list[str | None]) -> list[str]:
     found: list[str] = []
     for a, b in words.batches(texts):
         hashes, bounds, *_ = words.hashed_words(texts[a:b])
-        found += [encode(sketch(words.shingle_hashes(hashes[i:j]))) for i, j in zip(bounds[:-1], bounds[1:], strict=True)]
+        sets = (words.distinct((words.shingle_hashes(hashes[i:j]) >> np.uint64(32)).astype(np.uint32)) for i, j in zip(bounds[:-1], bounds[1:], strict=True))
+        found += [encode(sketch(x)) for x in sets]
     return found
 
 
-def likeness(one: str | None, other: str | None) -> float:
+def likeness(one: str | None, other: str | None) -> float | None:
     """Estimated share of the smaller text's shingles that the other also has, from 0 to 1.
 
-    Two texts without words are alike; one without words is unlike any other.
+    Two texts without words are alike; one without words is unlike any other. None
+    if a text is so short that it has no hash as far as the other's fingerprint reaches.
     """
     if (one or "") == (other or ""):
         return 1.0
+    if not one or not other:
+        return 0.0
     a, b = decode(one), decode(other)
-    return len(np.intersect1d(a, b, assume_unique=True)) / min(len(a), len(b)) if len(a) and len(b) else 0.0
+    reach = min(a[0], b[0])
+    a, b = (x[1:][x[1:] <= reach] for x in (a, b))
+    return len(np.intersect1d(a, b, assume_unique=True)) / min(len(a), len(b)) if len(a) and len(b) else None
 
 
 @F.pandas_udf(StringType())

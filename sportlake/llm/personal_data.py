@@ -3,7 +3,8 @@
 High-recall patterns propose overlapping spans of number-like and address-like text.
 Boosted trees see their format and context. They learn from the spans that the rules
 confirm, each written in other ways that the rules miss, and from harmless text such as
-dates and order numbers in the same places. A threshold calibrated on all held-back
+dates and order numbers in the same places; for secrets, from values assigned to names
+like token or password, against such values elsewhere. A threshold calibrated on all held-back
 examples decides which candidates are redacted too.
 """
 
@@ -28,14 +29,15 @@ KINDS = ("email", "ip", "card", "phone")
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]+\Z")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _NUMBERS = {
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),  # starts only where digits start, so long runs are read once
     "card": re.compile(r"[0-9](?:[\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
-_CANDIDATES = {"number": (re.compile(r"\+?\(?[0-9][0-9().\x20/-]{5,}[0-9]"), re.compile(r"[0-9]{7,}")), "address": (re.compile(r"[^\s@]{1,64}@[^\s@]{1,255}"),)}
+_CANDIDATES = {"number": (re.compile(r"\+?\(?[0-9][0-9().\x20/-]{5,}[0-9]"), re.compile(r"[0-9]{7,}")), "address": (re.compile(r"[^\s@]{1,64}@[^\s@]{1,255}"),), "secret": (re.compile(r"(?<![\w+/=-])(?=[A-Za-z_+/=-]*+[0-9])(?=[0-9_+/=-]*+[A-Za-z])[A-Za-z0-9_+/=-]{16,}"),)}
+_SECRET_NAME = r"token|secret|passw|credential|api.?key"
+_ASSIGNED_SECRET = re.compile(rf"(?i)(?:{_SECRET_NAME})\w{{0,20}}[\"']? ?[=:] ?[\"']?([A-Za-z0-9_+/=-]{{16,}})")
 #: Examples that the trees are fitted to at most, share of true ones that the threshold must reach, and tree sizes.
 FITTED, PRECISION, TREES, DEPTH = 200_000, 0.95, 10, 4
-FEATURES = 14
 
 
 def passes_luhn(digits: str) -> bool:
@@ -46,7 +48,7 @@ def passes_luhn(digits: str) -> bool:
 
 def _valid(kind: str, found: str) -> bool:
     if kind == "ip":
-        return all(len(x.lstrip("0")) <= 3 and int(x) <= 255 for x in found.split("."))
+        return all(len(x) <= 3 and int(x or 0) <= 255 for x in (part.lstrip("0") for part in found.split(".")))
     digits = re.sub("[^0-9]", "", found)
     return 13 <= len(digits) <= 19 and passes_luhn(digits) if kind == "card" else 9 <= len(digits) <= 15
 
@@ -78,6 +80,7 @@ def _features(text: str, start: int, end: int) -> list[float]:
             min(len(digits), 40), min(len(span), 80), span.count("."), span.count("-") + span.count(" "), "(" in span, "@" in span, span[:1] == "+",
             passes_luhn(digits) if digits else 0, max((min(len(p), 20) for p in parts), default=0), len(parts),
             before[-1:].isalnum(), after[:1].isalnum(), '"' in before or "=" in before, sum(c.isalpha() for c in before),
+            min(sum(c.isalpha() for c in span), 80), re.search(_SECRET_NAME, before.lower()) is not None,
         )
     ]
 
@@ -111,6 +114,11 @@ def examples(text: str, certain: list[tuple[str, int, int]]) -> list[tuple[float
         for label, left, form, right in [*((1.0, "", x, "") for x in personal), *((0.0, "", x, "") for x in harmless), *((0.0, *x) for x in inside)]:
             at = len(before) + len(left)
             found.append((label, _features(before + left + form + right + after, at, at + len(form))))
+    for m in _ASSIGNED_SECRET.finditer(text):
+        value = m[1]
+        found.append((1.0, _features(text, *m.span(1))))
+        for left, form in (("see commit ", value), ('revision = "', value), (text[max(0, m.start(1) - 12) : m.start(1)], "x" * len(value)), ("in the file ", f"{value[:4]}-report-2024-03")):
+            found.append((0.0, _features(f"{left}{form} ", len(left), len(left) + len(form))))
     return found
 
 
@@ -166,7 +174,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     Takes doc_id and text; other columns are ignored, and a null text is empty. A
     span is (kind, start, end) in characters, the end exclusive. `certain` holds what
     the rules confirm (kinds email, ip, card and phone); `spans` adds what the trees
-    accept (number and address) where it overlaps no other span.
+    accept (number, address and secret) where it overlaps no other span.
     """
     checkpoint_dir(documents.sparkSession)
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_scanned, f"doc_id long, certain {_SPANS}, loose {_LOOSE}, examples {_EXAMPLES}")
@@ -213,4 +221,4 @@ def personal_data_in_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Personal data in the whole `documents` table, as counts, a digest of the certain spans and a list of all."""
     found = find_personal_data(spark.read.parquet(f"{sf_dir}/documents.parquet"))
     counts = [F.size(of_kind("certain", k)).cast("long").alias(f"n_{k}") for k in KINDS]
-    return found.select("doc_id", *counts, F.sha2(listed("certain").cast("binary"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+    return found.select("doc_id", *counts, F.sha2(listed("certain").cast("binary"), 256).alias("base_sha256"), listed("spans").alias("spans"), F.size("spans").cast("long").alias("n_spans"))

@@ -13,7 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from sportlake.llm import chat_format, document_quality, language_model, mixing, personal_data, pieces, top_k_search
-from sportlake.llm.fingerprints import fingerprints, likeness, merged
+from sportlake.llm import text as words
+from sportlake.llm.fingerprints import encode, fingerprints, likeness, merged, sketch
 
 ODD = [(1, None), (2, ""), (3, " \n\t"), (4, "One"), (4, "One"), (5, "▁ é \x00 𝔘  x\n\n"), (None, "no id"), (6, "long " * 20000), (7, "y" * 3000)]
 
@@ -27,6 +28,25 @@ def test_fingerprints_tell_containment_and_merge():
     assert merged([a, b]) == a and fingerprints([None, "", " "]) == [""] * 3 and likeness("", "") == 1 and likeness("", a) == 0
 
 
+def test_merged_fingerprints_equal_those_of_the_union():
+    rng = random.Random(2)
+    for _ in range(300):
+        texts = [" ".join(f"w{rng.randrange(50)}" for _ in range(rng.choice([1, 4, 5, 9, 13, 30, 200]))) for _ in range(rng.choice([1, 2, 3]))]
+        hashes = [set((words.shingle_hashes(words.hashed_words([t])[0]) >> np.uint64(32)).tolist()) for t in texts]
+        union = np.array(sorted(set().union(*hashes)), dtype=np.uint32)
+        assert merged(fingerprints(texts)) == encode(sketch(union))
+
+
+def test_short_parts_are_never_called_unlike():
+    rng = random.Random(3)
+    long = [f"w{rng.randrange(10**6)}" for _ in range(5000)]
+    parts = [" ".join(long[i : i + 9]) for i in range(0, 4500, 15)]
+    whole, *short = fingerprints([" ".join(long), *parts])
+    assert {likeness(x, whole) for x in short} == {1.0, None}
+    edited = fingerprints([f"{p.rsplit(' ', 1)[0]} x" for p in parts])
+    assert all(likeness(x, y) == 0.8 for x, y in zip(short, edited, strict=True))
+
+
 def test_mix_meets_its_targets(documents):
     rng = random.Random(5)
     rows = [(i, rng.choice(["a", "a", "a", "b", None, "c"]), "w " * rng.choice([0, 3, 500, 4000])) for i in range(120)] + [(200, "b", None)]
@@ -57,6 +77,46 @@ def test_certain_spans_follow_the_patterns():
     assert [(k, text[a:b]) for k, a, b in found if k != "email"] == [("ip", "1.2.3.4"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (017) 555-7713")]
 
 
+def test_certain_spans_equal_the_plain_patterns():
+    patterns = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+    digits = lambda x: [int(c) for c in x if c in "0123456789"]
+    luhn = lambda d: sum(sum(divmod(2 * x, 10)) if i % 2 else x for i, x in enumerate(reversed(d))) % 10 == 0
+    valid = {
+        "email": lambda x: True, "ip": lambda x: all(int(p) <= 255 for p in x.split(".")),
+        "card": lambda x: 13 <= len(digits(x)) <= 19 and luhn(digits(x)), "phone": lambda x: 9 <= len(digits(x)) <= 15,
+    }
+    rng = random.Random(4)
+    pieces = ["1", "25", "255", "256", "007", ".", ".", ".", "-", " ", "+", "(", ")", "@", "a", "é", "4111 1111 1111 1111", "4111111111111112", "b.c", "%", "\n"]
+    for _ in range(3000):
+        text = "".join(rng.choices(pieces, k=rng.choice([5, 20, 60])))
+        expected = [(kind, *m.span()) for kind, p in patterns.items() for m in re.finditer(p, text) if valid[kind](m[0])]
+        assert personal_data.certain_spans(text) == expected, text
+
+
+def test_long_digit_runs_take_linear_time():
+    text = "0" * 300_000 + "1.1.1.1 " + "9" * 300_000 + " 1." * 50_000
+    assert personal_data.certain_spans(text) == [("ip", 0, 300_007)]
+
+
+def test_trees_find_secrets(documents):
+    rng = random.Random(8)
+    value = lambda: "".join(rng.choices("0123456789abcdef", k=40))
+    said = ['he said token = "{}" and left', "API_KEY: {} was sent", "see commit {} of today", "the file {}-report in there"]  # like all values here, made up for the test
+    rows = [(i, said[i % 4].format(value())) for i in range(400)]
+    found = personal_data.find_personal_data(documents(rows)).select("doc_id", F.transform("spans", lambda x: x.kind).alias("kinds")).collect()
+    secret = [r.doc_id % 4 for r in found if "secret" in r.kinds]
+    assert len(secret) >= 190 and max(secret) < 2
+
+
+def test_redaction_leaves_no_span(spark):
+    rows = [("mail a@b.c or 1.2.3.4.", [("email", 5, 10), ("ip", 14, 21)]), ("both", [("x", 0, 3), ("y", 2, 4)]), (None, [])]
+    table = spark.createDataFrame(rows, "text string, spans array<struct<kind:string,start:int,end:int>>")
+    assert [r[0] for r in table.select(personal_data.redacted("text", "spans")).collect()] == ["mail [email] or [ip].", "[x]", ""]
+
+
 def test_personal_data_of_odd_rows(documents):
     rows = ODD + [(100 + i, f"call +1 (0{i + 10}) 555-7{i:03} or order 1234567{i:02}") for i in range(60)]  # made up for the test
     found = personal_data.find_personal_data(documents(rows))
