@@ -26,6 +26,8 @@ from sportlake.sources.feeds import FEED_FIELDS, FEED_TABLES, read_feed, read_la
 from sportlake.sources.sinks import write_parquet
 
 FOOTBALL_FEEDS = ["leagues", "seasons", "teams", "players", "matches", "timeline", "stats"]
+#: Typed table of each feed.
+TYPED_TABLES = {"leagues": "leagues", "seasons": "seasons", "teams": "teams", "players": "players", "matches": "matches", "timeline": "event_timeline", "stats": "event_stats"}
 FOOTBALL_PAYLOAD_FEEDS = ["event_timeline", "event_stats"]
 
 
@@ -371,3 +373,68 @@ QUARANTINE_BAD_RECORDS_SQL = (
     "ELSE 'malformed' END AS reason FROM ("
     + " UNION ALL ".join(_quarantine_sql(f) for f in _REQUIRED) + ")"
 )
+
+
+# ------------------------------------------------------------ table tests
+
+#: Test, table, column and, for relationships, the table and column that must have the value.
+TABLE_TESTS = [
+    ("unique", "leagues.league_id", None), ("unique", "teams.team_id", None), ("unique", "players.player_id", None),
+    ("unique", "matches.event_id", None), ("unique", "event_timeline.timeline_id", None),
+    ("not_null", "matches.event_timestamp_utc", None), ("not_null", "event_timeline.season", None), ("not_null", "event_stats.event_id", None),
+    ("relationships", "teams.league_id", "leagues.league_id"), ("relationships", "matches.league_id", "leagues.league_id"),
+    ("relationships", "players.team_id", "teams.team_id"), ("relationships", "matches.home_team_id", "teams.team_id"),
+    ("relationships", "matches.away_team_id", "teams.team_id"), ("relationships", "event_timeline.player_id", "players.player_id"),
+    ("relationships", "event_timeline.event_id", "matches.event_id"), ("relationships", "event_stats.event_id", "matches.event_id"),
+]
+
+
+def table_tests(tables: dict[str, DataFrame], tests: list[tuple[str, str, str | None]] = TABLE_TESTS) -> DataFrame:
+    """Run tests over typed tables; one row per test with its number of failures, 0 if it passed.
+
+    ``unique`` counts values found in several rows, ``not_null`` rows with NULL, and
+    ``relationships`` rows whose value is missing from the other table. Each tested column
+    is first reduced to its distinct values with their counts, so a frequent value is
+    one row to every join, and all tests of a column share that step.
+    """
+    def values(name: str) -> DataFrame:
+        table, column = name.split(".")
+        return tables[table].groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n"))
+
+    def failures(test: str, name: str, parent: str | None) -> DataFrame:
+        found = values(name)
+        if test == "unique":
+            found = found.select(F.count_if(F.col("value").isNotNull() & (F.col("n") > 1)).alias("failures"))
+        elif test == "not_null":
+            found = found.select(F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("failures"))
+        elif test == "relationships":
+            missing = found.where("value IS NOT NULL").join(values(parent).select("value"), "value", "left_anti")
+            found = missing.select(F.coalesce(F.sum("n"), F.lit(0)).alias("failures"))
+        else:
+            raise ValueError(f"unknown test {test!r}")
+        table, column = name.split(".")
+        return found.select(F.lit(test).alias("test"), F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "failures")
+
+    return reduce(DataFrame.unionAll, [failures(*test) for test in tests])
+
+
+def table_tests_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Load the typed tables that the tests need from the feeds under ``root``, then test them."""
+    store, feeds = store or run_folder(spark, "tested-tables"), {table: feed for feed, table in TYPED_TABLES.items()}
+    names = {name.split(".")[0] for _, *columns in TABLE_TESTS for name in columns if name}
+    return table_tests({table: FB.run_loader(spark, root, feeds[table], f"{store}/{table}") for table in sorted(names)})
+
+
+def _table_test_sql(test: str, name: str, parent: str | None) -> str:
+    table, column = name.split(".")
+    source = {
+        "unique": f"SELECT {column} FROM {table} WHERE {column} IS NOT NULL GROUP BY {column} HAVING count(*) > 1",
+        "not_null": f"SELECT 1 FROM {table} WHERE {column} IS NULL",
+    }.get(test) or "SELECT 1 FROM {} WHERE {} NOT IN (SELECT {} FROM {} WHERE {} IS NOT NULL)".format(table, column, parent.split(".")[1], parent.split(".")[0], parent.split(".")[1])
+    return f"SELECT '{test}' AS test, '{table}' AS table_name, '{column}' AS column_name, count(*) AS failures FROM ({source})"
+
+
+TABLE_TESTS_SQL = (
+    "WITH " + ", ".join(f"{table} AS ({typed_sql(feed)})" for feed, table in TYPED_TABLES.items() if feed != "seasons")
+    + " " + " UNION ALL ".join(_table_test_sql(*test) for test in TABLE_TESTS)
+)
