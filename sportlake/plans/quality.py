@@ -41,42 +41,31 @@ def _null_key_condition(feed: str) -> Column:
     return reduce(lambda a, b: a | b, [typed[k].isNull() for k in keys])
 
 
+def _row_keys(columns: dict[str, Column], prefix: str) -> list[Column]:
+    """Two 64-bit hashes that stand for a whole row; the hashes skip NULLs, so where those are goes in, too."""
+    nulls = sum((F.when(c.isNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(columns.values())), F.lit(0).cast("bigint"))
+    return [F.xxhash64(F.lit(seed), nulls, *columns.values()).alias(f"{prefix}_{seed}") for seed in (1, 2)]
+
+
 def feed_quality(raw: DataFrame, feed: str) -> DataFrame:
     """One row of counts for one feed.
 
-    The raw rows are first collapsed to distinct rows with their multiplicity
-    (one shuffle with partial aggregation); typing and the loader's dedup then
-    run over that smaller set, since typing is a function of the raw row.
+    Each raw row becomes the hashes of itself and of the typed row that its loader makes
+    of it. Those few numbers are dealt by source file once; repeats, dropped and
+    kept rows are then counted within each file, and the files' counts are added up.
     """
-    cols = [c for c in raw.columns]
-    distinct_raw = raw.groupBy(*cols).agg(F.count("*").alias("n"))
-    distinct_raw = distinct_raw.withColumn("null_key", _null_key_condition(feed))
-    raw_side = distinct_raw.select("n", "source_file", "null_key", F.lit(False).alias("is_loaded"))
-    if N.SPECS[feed].dedup:
-        loaded = N.normalize(distinct_raw.select(*cols), feed).select(
-            F.lit(None).cast("bigint").alias("n"), F.lit(None).cast("string").alias("source_file"),
-            F.lit(None).cast("boolean").alias("null_key"), F.lit(True).alias("is_loaded"))
-        both = raw_side.unionByName(loaded)
-        dropped = F.col("raw_rows") - F.col("loaded")
-    else:
-        both = raw_side
-        dropped = F.lit(0)
-    raw = ~F.col("is_loaded")
-    counts = both.agg(
-        F.sum(F.when(raw, F.col("n"))).alias("raw_rows"),
-        F.count_distinct(F.when(raw, F.col("source_file"))).alias("files"),
-        F.count(F.when(raw, F.lit(1))).alias("distinct_rows"),
-        F.sum(F.when(raw & F.col("null_key"), F.col("n")).otherwise(0)).alias("null_key_rows"),
-        F.count(F.when(F.col("is_loaded"), F.lit(1))).alias("loaded"),
-    )
-    return counts.select(
-        F.lit(feed).alias("feed"),
-        F.coalesce(F.col("raw_rows"), F.lit(0)).cast("bigint").alias("raw_rows"),
-        F.col("files").cast("bigint"),
-        F.coalesce(F.col("raw_rows") - F.col("distinct_rows"), F.lit(0)).cast("bigint").alias("repeated_rows"),
-        F.coalesce(dropped, F.lit(0)).cast("bigint").alias("dropped_rows"),
-        F.coalesce(F.col("null_key_rows"), F.lit(0)).cast("bigint").alias("null_key_rows"),
-    )
+    spec, file = N.SPECS[feed], F.col("source_file")
+    typed = {column: N._typed(field, kind) for field, column, kind in spec.fields}
+    rows = raw.select("source_file", *_row_keys({c: F.col(c) for c in raw.columns}, "raw"), *_row_keys({**typed, "source_file": file}, "typed"), _null_key_condition(feed).alias("null_key"))
+    distinct = rows.repartition("source_file").groupBy(*rows.columns).agg(F.count("*").alias("n"))
+    loaded = distinct.groupBy("source_file", "typed_1", "typed_2", "null_key").agg(F.sum("n").alias("n"), F.count("*").alias("kinds"))
+    per_file = loaded.groupBy("source_file").agg(
+        F.sum("n").alias("n"), F.sum("kinds").alias("kinds"), F.sum(F.when(F.col("null_key"), F.col("n")).otherwise(0)).alias("null_key"), F.count_if(~F.col("null_key")).alias("kept"))
+    total = lambda column: F.coalesce(F.sum(column), F.lit(0)).cast("bigint")
+    return per_file.agg(
+        total("n").alias("raw_rows"), F.count("source_file").alias("files"), total(F.col("n") - F.col("kinds")).alias("repeated_rows"),
+        total(F.col("n") - F.col("kept") if spec.dedup else F.lit(0)).alias("dropped_rows"), total("null_key").alias("null_key_rows"),
+    ).select(F.lit(feed).alias("feed"), "*")
 
 
 def feed_quality_report(spark: SparkSession, root: str) -> DataFrame:

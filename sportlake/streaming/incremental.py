@@ -22,6 +22,7 @@ from sportlake.session import run_folder
 from sportlake.sources.feeds import LANDED_PAYLOADS_SCHEMA, feed_table_schema
 from sportlake.plans.reference_sql import typed_sql
 from sportlake.sources.payloads import parse_envelopes, parse_envelopes_sql, successful
+from sportlake.sources.versions import NewVersion, bucket_of, read_tables
 
 INGESTED_COLUMNS = [
     "timeline_id", "event_id", "timeline_type", "timeline_detail", "is_home", "player_id", "player_name",
@@ -219,29 +220,24 @@ FROM landed_payloads GROUP BY ALL
 
 # ------------------------------------------------------------ live table
 
-def live_league_table_batch(spark: SparkSession, updated: DataFrame, batch_id: int, out: str) -> None:
-    """Fold the batch's updated current match records into the match state and
-    re-rank every league-season they touch."""
-    cols = updated.columns
-    state_schema = T.StructType([f for f in updated.schema.fields])
-    prev_all = _read_before(spark, f"{out}/state", state_schema, batch_id)
-    last = prev_all.agg(F.max("batch_id")).first()[0]
-    prev = prev_all.where(F.col("batch_id") == last).drop("batch_id") if last is not None else prev_all.drop("batch_id")
-    changed = updated.select("event_id").distinct()
-    state = prev.join(changed, "event_id", "left_anti").unionByName(updated.select(*cols))
-    state.write.mode("overwrite").parquet(_partition(f"{out}/state", batch_id))
-    state = spark.read.parquet(_partition(f"{out}/state", batch_id))
-
-    def league_season(df: DataFrame) -> DataFrame:
-        return df.select("league_id", C.season_from_file("source_file").alias("season"))
-
-    affected = league_season(prev.join(changed, "event_id", "left_semi")).unionByName(
-        league_season(updated)).distinct()
-    table = A.league_standings(state)
-    cond = table["league_id"].eqNullSafe(affected["league_id"]) & table["season"].eqNullSafe(affected["season"])
-    table.join(affected, cond, "left_semi").write.mode("overwrite").parquet(_partition(f"{out}/standings", batch_id))
-    touched = affected.withColumn("emitted", F.lit(True))
-    touched.write.mode("overwrite").parquet(_partition(f"{out}/touched", batch_id))
+def live_league_table_batch(spark: SparkSession, updated: DataFrame, out: str) -> None:
+    """Fold changed match records into the stored ones, and rank the leagues that they touch anew.
+
+    Matches and standings are kept in buckets of leagues. Only the buckets of leagues that
+    have, or had, a changed match are read and rewritten. A batch that Spark repeats
+    writes the same rows again.
+    """
+    version, bucket = NewVersion(spark, out), lambda rows: rows.select(bucket_of("league_id", version.buckets).alias("bucket"))
+    updated, touched = updated.cache(), None
+    matches = updated
+    if "matches" in version.before:
+        left = version.read("matches").select("event_id", "league_id").join(updated.select("event_id"), "event_id", "left_semi")
+        touched = {r.bucket for r in bucket(left).union(bucket(updated)).distinct().collect()}
+        matches = version.read("matches", touched).join(updated.select("event_id"), "event_id", "left_anti").unionByName(updated)
+    matches = version.write(matches, "matches", "league_id", touched)
+    version.write(A.league_standings(matches), "standings", "league_id", touched)
+    version.commit()
+    updated.unpersist()
 
 
 def live_league_table(spark: SparkSession, root: str, out: str, checkpoint: str,
@@ -255,17 +251,12 @@ def live_league_table(spark: SparkSession, root: str, out: str, checkpoint: str,
     current = typed.groupBy("event_id").agg(
         F.max(F.struct(F.col("source_file").alias("__first"), *[F.col(c) for c in cols])).alias("b")
     ).select(*[F.col(f"b.{c}").alias(c) for c in cols], F.col("b.__first").alias("source_file"))
-    _run(current, lambda df, bid: live_league_table_batch(spark, df, bid, out), checkpoint, "update")
+    _run(current, lambda df, _: live_league_table_batch(spark, df, out), checkpoint, "update")
 
 
 def current_standings(spark: SparkSession, out: str) -> DataFrame:
-    """Standings of each league-season from the last batch that touched it."""
-    touched = spark.read.parquet(f"{out}/touched")
-    last = touched.groupBy("league_id", "season").agg(F.max("batch_id").alias("batch_id"))
-    rows = spark.read.parquet(f"{out}/standings")
-    cond = (rows["league_id"].eqNullSafe(last["league_id"]) & rows["season"].eqNullSafe(last["season"])
-            & (rows["batch_id"] == last["batch_id"]))
-    return rows.join(last, cond, "left_semi").drop("batch_id")
+    """Standings after the last batch."""
+    return read_tables(spark, out)["standings"]
 
 
 def live_league_table_job(spark: SparkSession, root: str) -> DataFrame:
