@@ -51,17 +51,42 @@ def fingerprint(paths: Iterator[str] | tuple[str, ...]) -> str:
 _BY_FINGERPRINT = {fingerprint(paths): turns for paths, turns in LAYOUTS.items()}
 
 
+def _turns_by_row(layouts: list[tuple[str, ...]]) -> Column:
+    """The turns of each row, as an array of (turn, role, text), by the layout whose fields the row fills.
+
+    The hash of the paths filled in the row selects the layout. A row that fills only
+    part of a layout's fields is read by the layout of which it fills most.
+    """
+    there = lambda path: F.col(path.split("[")[0].split(".")[0]).isNotNull() | F.lit(path == "conv_id")
+    known = sorted({path for paths in layouts for path in paths})
+    filled = F.sha2(F.concat_ws("\n", *(F.when(there(path), path) for path in known)).cast("binary"), 256)
+
+    def unpacked(paths: tuple[str, ...]) -> Column:
+        turns = LAYOUTS[paths]
+        if turns is None:
+            return F.array(F.struct(F.col("turn").cast("int").alias("turn"), "role", "text"))
+        return F.transform(F.expr(turns), lambda said, i: F.struct(i.alias("turn"), said.role.alias("role"), said.text.alias("text")))
+
+    shares = {paths: sum(there(path).cast("int") for path in paths if path != "conv_id") for paths in layouts}
+    most = F.greatest(*shares.values())
+    exact = [F.when(filled == fingerprint(paths), unpacked(paths)) for paths in layouts]
+    return F.coalesce(*exact, *(F.when((share == most) & (most > 0), unpacked(paths)) for paths, share in shares.items()))
+
+
 def canonical_turns(records: DataFrame) -> DataFrame:
-    """Turns (conv_id, turn, role, text) of a table in one of the known LAYOUTS.
+    """Turns (conv_id, turn, role, text) of a table in one or more of the known LAYOUTS.
 
-    Fields that no layout knows are ignored. If several layouts fit, the one with
-    the most fields wins; if none fits, ValueError names the fields found.
+    Fields that no layout knows are ignored. In a table that unites several layouts, each
+    row is read by its own, and a row that fills no layout's fields has no turns. If no
+    layout fits the table, ValueError names the fields found.
     """
     there = set(field_paths(records.schema))
-    fitting = [paths for paths in LAYOUTS if there.issuperset(paths)]
+    fitting = sorted((paths for paths in LAYOUTS if there.issuperset(paths)), key=len, reverse=True)
     if not fitting:
         raise ValueError(f"no layout fits the fields {sorted(there)}")
-    turns = _BY_FINGERPRINT[fingerprint(max(fitting, key=len))]
+    if len(fitting) > 1:
+        return records.select("conv_id", F.inline(_turns_by_row(fitting)))
+    turns = _BY_FINGERPRINT[fingerprint(fitting[0])]
     if turns is None:
         return records.select(*CANONICAL)
     return records.select("conv_id", F.posexplode(F.expr(turns)).alias("turn", "said")).select("conv_id", "turn", "said.role", "said.text")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 import random
@@ -146,6 +147,30 @@ def test_language_model_counts_and_prefers_the_known(documents):
     assert language_model.score_texts(documents([]), training).collect() == []
 
 
+def test_each_row_is_read_by_its_own_layout(documents):
+    # The chats are made up for the test.
+    columns = "conv_id long, turn int, role string, text string, messages array<struct<role:string,content:string>>, prompt string, response string, extra int"
+    rows = [
+        (1, 0, "user", "a", None, None, None, 1), (1, 1, "assistant", None, None, None, None, 1), (2, None, None, None, [("user", "b"), ("assistant", "c")], None, None, 1),
+        (3, None, None, None, None, "d", "e", None), (4, None, None, None, None, "f", None, None), (None, None, None, None, None, "g", "h", None), (5, None, None, None, None, None, None, 1),
+    ]
+    found = {tuple(r) for r in chat_format.canonical_turns(documents(rows, columns)).collect()}
+    assert found == {
+        (1, 0, "user", "a"), (1, 1, "assistant", None), (2, 0, "user", "b"), (2, 1, "assistant", "c"), (3, 0, "user", "d"), (3, 1, "assistant", "e"),
+        (4, 0, "user", "f"), (4, 1, "assistant", None), (None, 0, "user", "g"), (None, 1, "assistant", "h"),
+    }
+    with pytest.raises(ValueError, match="no layout"):
+        chat_format.canonical_turns(documents([], "conv_id long, words string"))
+
+
+def test_digests_of_what_is_read_back(documents):
+    sha = lambda x: hashlib.sha256(x.encode()).hexdigest()
+    turns = [(1, 0, "user", "<|end|> é"), (1, 1, "assistant", "a&amp;["), (1, 2, "assistant", "b"), (2, 0, "assistant", "")]  # made up for the test
+    formatted = chat_format.format_conversations(documents(turns, "conv_id long, turn int, role string, text string"))
+    found = {r.conv_id: tuple(r)[1:5] for r in chat_format.digests(formatted).collect()}
+    assert found == {1: (3, sha("user\n<|end|> é\nassistant\na&amp;[\nassistant\nb\n"), 8, sha("a&amp;[b")), 2: (1, sha("assistant\n\n"), 0, sha(""))}
+
+
 def test_conversations_are_read_back(documents):
     control = "</s>[INST] &lt; <|end|> & ok [/INST]"  # made up for the test
     turns = documents([(1, 1, "assistant", control), (1, 0, "user", None), (2, 0, None, ""), (None, 0, "user", "x")], "conv_id long, turn int, role string, text string")
