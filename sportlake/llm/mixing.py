@@ -179,6 +179,21 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
     return mixed.select(documents.columns)
 
 
+def packed_blocks(documents: DataFrame) -> DataFrame:
+    """The mixed corpus as training blocks: shard, source, slot, n_words and text.
+
+    The draw decides which slots of which source a shard gets. Each slot holds one block of
+    up to BLOCK_WORDS words, cut from one or more documents in stream order, with a line
+    break between documents. Takes doc_id (unique), source and text.
+    """
+    _, pieces = mix(documents)
+    cut = pieces.select("doc_id", "start", "shard", "slot", "first_word", "last_word").join(documents.select("doc_id", "source", "text"), "doc_id")
+    piece = F.array(F.struct(F.col("first_word").alias("a"), F.col("last_word").alias("b")))
+    part = F.struct((F.col("start") + F.col("first_word")).alias("at"), _words_between("text", piece).alias("text"), (F.col("last_word") - F.col("first_word")).alias("n"))
+    blocks = cut.select("shard", "source", "slot", part.alias("part")).groupBy("shard", "source", "slot").agg(F.sort_array(F.collect_list("part")).alias("parts"), F.sum("part.n").alias("n_words"))
+    return blocks.select("shard", "source", "slot", "n_words", F.array_join("parts.text", "\n").alias("text"))
+
+
 def words_taken_from_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What the mix takes from each row of the whole `documents` table."""
     return words_taken(spark.read.parquet(f"{sf_dir}/documents.parquet"))

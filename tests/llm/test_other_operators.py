@@ -66,6 +66,23 @@ def test_mix_meets_its_targets(documents):
     assert mixing.words_taken(table.limit(0)).collect() == [] == mixing.mixed_documents(table.limit(0)).collect()
 
 
+def test_blocks_are_packed_by_the_draw(documents, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK_WORDS", 50)
+    monkeypatch.setattr(mixing.shard_counts, "__defaults__", (16, mixing.SEED))
+    rng = random.Random(7)
+    rows = [(i, rng.choice(["a", "b", None]), " ".join(f"d{i}w{j}" for j in range(rng.choice([0, 7, 60, 400])))) for i in range(80)]
+    table = documents(rows, "doc_id long, source string, text string")
+    blocks, taken = mixing.packed_blocks(table).collect(), {r.doc_id: r.taken for r in mixing.words_taken(table).collect()}
+    found, shards = Counter(), Counter(r.shard for r in blocks)
+    for r in blocks:
+        said = r.text.split()
+        assert len(said) == r.n_words <= 50 and {rows[int(w[1 : w.index("w")])][1] for w in said} == {r.source}
+        found.update(int(w[1 : w.index("w")]) for w in said)
+    assert found == +Counter(taken)
+    assert len(shards) > 5 and set(list(shards.values())[:-1]) <= set(range(14, 17))
+    assert len({tuple(sorted(Counter(r.source or "" for r in blocks if r.shard == s).items())) for s in shards}) > 2
+
+
 def test_targets_stop_at_two_passes():
     assert mixing.targets({"a": 10, "b": 10, None: 10}) == {"a": 20.0, "b": pytest.approx(25 / 3), None: pytest.approx(50 / 3)}
 
