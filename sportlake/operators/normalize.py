@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sportlake.functions import columns as C
+from sportlake.operators.late import distinct_rows
 
 
 @dataclass(frozen=True)
@@ -28,6 +29,7 @@ class FeedSpec:
     fields: tuple[tuple[str, str, str], ...]  # (raw field, column, kind)
     keys: tuple[str, ...]
     dedup: bool = True
+    long_text: bool = False  # rows hold long prose, which deduplication should not shuffle
 
 
 def _typed(raw: str, kind: str) -> Column:
@@ -67,6 +69,7 @@ SPECS: dict[str, FeedSpec] = {
             ("strDescriptionEN", "description_en", "text"),
         ),
         keys=("season_name",),
+        long_text=True,
     ),
     "teams": FeedSpec(
         (
@@ -190,9 +193,13 @@ def type_records(raw: DataFrame, feed: str, ingested_at: Column | None = None) -
     return raw.select(*cols, F.col("source_file"), at.alias("ingested_at"))
 
 
-def dedup_rows(df: DataFrame) -> DataFrame:
-    """Whole-row distinct, lineage included."""
-    return df.dropDuplicates()
+def dedup_rows(df: DataFrame, long_text: bool = False) -> DataFrame:
+    """Whole-row distinct, lineage included.
+
+    For long rows, a first scan finds the hashes that repeat, and only rows with those are
+    shuffled. That reads the rows three times, which shorter ones don't repay.
+    """
+    return distinct_rows(df) if long_text else df.dropDuplicates()
 
 
 def require_keys(df: DataFrame, keys) -> DataFrame:
@@ -206,7 +213,7 @@ def normalize(raw: DataFrame, feed: str, ingested_at: Column | None = None) -> D
     spec = SPECS[feed]
     typed = type_records(raw, feed, ingested_at)
     if spec.dedup:
-        typed = dedup_rows(typed)
+        typed = dedup_rows(typed, spec.long_text)
     return require_keys(typed, spec.keys)
 
 
