@@ -18,7 +18,12 @@ from sportlake.session import run_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects; it learns from all rows of `labels`."""
+    """Drop the documents that the quality classifier rejects; it learns from all rows of `labels`.
+
+    A document without doc_id gets one made from its text, by which the later stages know
+    it. Several such documents with the same text are one document to them, repeated.
+    """
+    docs = docs.withColumn("doc_id", F.coalesce("doc_id", F.xxhash64(F.lit("no doc_id"), "text")))
     scores = score_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), F.lit(True))
     return docs.join(scores.where("predicted = 1").select("doc_id").distinct(), "doc_id", "left_semi")
 
