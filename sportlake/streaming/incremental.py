@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from sportlake.functions import columns as C
 from sportlake.operators import normalize as N
 from sportlake.plans import analytics as A
 from sportlake.session import run_folder
