@@ -8,7 +8,7 @@ count as calls, and a request is called again after a growing wait.
 A store is a folder that all executors share (any that pyarrow can write to):
 
 * ``arrivals/run=R``: one small JSON file per response, written while run R fetches;
-* ``calls/run=R``: the same responses as Parquet, gathered when run R ends or, if it
+* ``calls/run=R-...``: the same responses as Parquet, gathered when run R ends or, if it
   was stopped, when the next one ends.
 """
 
@@ -18,7 +18,7 @@ import heapq
 import json
 import time
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime, timezone
 from hashlib import sha256
 
@@ -114,21 +114,22 @@ def _names(spark: SparkSession, folder: str) -> set[str]:
     return {s.getPath().getName() for s in files.listStatus(path)} if files.exists(path) else set()
 
 
-def _gathered_runs(spark: SparkSession, store: str) -> set[str]:
-    return {run for run in _names(spark, f"{store}/calls") if "_SUCCESS" in _names(spark, f"{store}/calls/{run}")}
+def _gathered_runs(spark: SparkSession, store: str) -> dict[str, str]:
+    """For each gathered run, the folder that holds it; a gathering that was stopped doesn't count."""
+    found = _names(spark, f"{store}/calls")
+    return {name.rsplit("-", 1)[0]: name for name in found if "_SUCCESS" in _names(spark, f"{store}/calls/{name}")}
 
 
-def _read_runs(spark: SparkSession, folder: str, kind: str, runs: set[str]) -> DataFrame:
-    if not runs:
-        return spark.createDataFrame([], CALLS)
-    return spark.read.schema(CALLS).format(kind).load([f"{folder}/{run}" for run in sorted(runs)])
+def _read_runs(spark: SparkSession, folder: str, kind: str, names: Iterable[str]) -> DataFrame:
+    paths = [f"{folder}/{name}" for name in sorted(names)]
+    return spark.read.schema(CALLS).format(kind).load(paths) if paths else spark.createDataFrame([], CALLS)
 
 
 def stored_calls(spark: SparkSession, store: str) -> DataFrame:
     """Every call made so far, failed ones included."""
     gathered = _gathered_runs(spark, store)
-    others = _names(spark, f"{store}/arrivals") - gathered
-    return _read_runs(spark, f"{store}/calls", "parquet", gathered).unionByName(_read_runs(spark, f"{store}/arrivals", "json", others))
+    others = _names(spark, f"{store}/arrivals") - gathered.keys()
+    return _read_runs(spark, f"{store}/calls", "parquet", gathered.values()).unionByName(_read_runs(spark, f"{store}/arrivals", "json", others))
 
 
 def gather_arrivals(spark: SparkSession, store: str) -> None:
@@ -137,11 +138,12 @@ def gather_arrivals(spark: SparkSession, store: str) -> None:
     A task of a stopped run may have stored an answer after the next run had read
     the store, so what is already answered is left out.
     """
-    for run in sorted(_names(spark, f"{store}/arrivals") - (gathered := _gathered_runs(spark, store))):
-        answered = _read_runs(spark, f"{store}/calls", "parquet", gathered).where(_answers()).select("file_name")
-        arrived = _read_runs(spark, f"{store}/arrivals", "json", {run})
-        arrived.join(answered, "file_name", "left_anti").write.mode("overwrite").parquet(f"{store}/calls/{run}")
-        gathered.add(run)
+    gathered = _gathered_runs(spark, store)
+    for run in sorted(_names(spark, f"{store}/arrivals") - gathered.keys()):
+        answered = _read_runs(spark, f"{store}/calls", "parquet", gathered.values()).where(_answers()).select("file_name")
+        arrived = _read_runs(spark, f"{store}/arrivals", "json", [run])
+        gathered[run] = f"{run}-{uuid.uuid4().hex[:8]}"
+        arrived.join(answered, "file_name", "left_anti").write.parquet(f"{store}/calls/{gathered[run]}")
 
 
 def _answers() -> Column:
