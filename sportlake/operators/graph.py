@@ -20,16 +20,18 @@ def _cut(df: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         checkpoint_every: int = 1) -> DataFrame:
+                         checkpoint_every: int = 1, sort_merge: bool = False) -> DataFrame:
     """Label every vertex with the smallest vertex id reachable from it.
 
     Min-label propagation with pointer jumping: each round a vertex takes the
     smallest label among itself and its neighbours, then the label of its
     label. Labels only ever decrease and are always ids in the same
-    component, so the loop ends with the component minimum. All joins are
-    sort-merge joins: many rounds of broadcasts would pile up in the driver.
-    Returns ``(vertex, component)``.
+    component, so the loop ends with the component minimum. With
+    ``sort_merge`` no join broadcasts, for sessions that search often: the
+    broadcasts of many rounds would pile up in the driver. Returns
+    ``(vertex, component)``.
     """
+    side = (lambda df: df.hint("merge")) if sort_merge else (lambda df: df)
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
     both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
     both = _cut(both)
@@ -38,17 +40,17 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     rounds = 0
     while True:
         rounds += 1
-        from_neighbours = both.join(labels.withColumnRenamed("vertex", "u").hint("merge"), "u").groupBy(
+        from_neighbours = both.join(side(labels.withColumnRenamed("vertex", "u")), "u").groupBy(
             F.col("v").alias("vertex")).agg(F.min("label").alias("nl"))
-        step = labels.join(from_neighbours.hint("merge"), "vertex", "left").select(
+        step = labels.join(side(from_neighbours), "vertex", "left").select(
             "vertex", F.least("label", F.coalesce("nl", "label")).alias("label"))
         hop = step.select(F.col("vertex").alias("label"), F.col("label").alias("hop"))
-        jumped = step.join(hop.hint("merge"), "label", "left").select(
+        jumped = step.join(side(hop), "label", "left").select(
             "vertex", F.least("label", F.coalesce("hop", "label")).alias("label"))
         jumped = _cut(jumped) if rounds % checkpoint_every == 0 else jumped.cache()
         changed = (
             jumped.select("vertex", F.col("label").alias("new"))
-            .join(labels.select("vertex", F.col("label").alias("old")).hint("merge"), "vertex")
+            .join(side(labels.select("vertex", F.col("label").alias("old"))), "vertex")
             .where(F.col("new") != F.col("old")).limit(1).count()
         )
         labels = jumped
