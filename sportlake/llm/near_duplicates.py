@@ -174,7 +174,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     hubs = sets.select(F.col("id").alias("src"), F.col("registers").alias("other_registers"), F.col("shingles").alias("other_shingles"))
     links = stars.join(hubs, "src").join(sets.withColumnRenamed("id", "dst"), "dst").mapInArrow(_confirmed, "src long, dst long").checkpoint()
 
-    first = connected_components(links).withColumnRenamed("vertex", "id")
+    first = connected_components(links, sort_merge=True).withColumnRenamed("vertex", "id")
     labelled = members.join(first, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     block = F.pmod(F.xxhash64("id"), F.ceil(F.col("members") / BLOCK)).cast("int")
@@ -187,7 +187,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     )
     cell = F.pmod(F.xxhash64("bucket", "first_block", "second_block"), F.lit(1 + blocks.count() // CELL))
     cells = blocks.join(sets, "id").withColumn("size", F.length("shingles") / 8).withColumn("cell", cell)
-    joined = connected_components(cells.groupBy("cell").applyInPandas(_links_in_blocks, "src long, dst long").checkpoint())
+    joined = connected_components(cells.groupBy("cell").applyInPandas(_links_in_blocks, "src long, dst long").checkpoint(), sort_merge=True)
     labels = (
         classes.join(first, "id", "left").withColumn("vertex", F.coalesce("component", "id"))
         .join(joined.withColumnRenamed("component", "whole"), "vertex", "left").select("key_1", "key_2", F.coalesce("whole", "vertex").alias("component_id"))
