@@ -36,7 +36,8 @@ def rows_by_bits(rows: DataFrame, bits: DataFrame, *columns: str, found: bool =
 
 def rows_of_keys(rows: DataFrame, keys: DataFrame, *columns: str) -> DataFrame:
     """The rows whose key is among ``keys``: a left semi join that shuffles hardly any other row."""
-    return rows_by_bits(rows, key_bits(keys, F.xxhash64(*columns)), *columns).join(keys.select(*columns), list(columns), "left_semi")
+    keys = keys.select(*[F.col(c).cast(rows.schema[c].dataType).alias(c) for c in columns])  # equal numbers of other types hash differently
+    return rows_by_bits(rows, key_bits(keys, F.xxhash64(*columns)), *columns).join(keys, list(columns), "left_semi")
 
 
 def distinct_rows(rows: DataFrame) -> DataFrame:

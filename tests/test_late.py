@@ -33,7 +33,7 @@ def test_distinct_rows_of_a_feed(spark, sf001):
 def test_rows_of_keys_equal_a_semi_join(spark, monkeypatch, words):
     monkeypatch.setattr(late, "WORDS", words)
     rows = spark.createDataFrame([(i % 500, f"body {i}") for i in range(2000)] + [(None, "none")], "id long, body string")
-    keys = spark.createDataFrame([(i,) for i in (3, 3, 77, 499, 9999, None)], "id long")
+    keys = spark.createDataFrame([(i,) for i in (3, 3, 77, 499, 9999, None)], "id int")
     assert spark_rows(late.rows_of_keys(rows, keys, "id")) == spark_rows(rows.join(keys, "id", "left_semi"))
 
 
