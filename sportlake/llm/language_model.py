@@ -4,8 +4,9 @@ A text is coded word by word, byte by byte, bit by bit. Several predictors each
 another hashed context of the current bit: the last one to three bytes of the word,
 and all of it so far. Gated weights combine their logits, and an adaptive map
 refines the result. Contexts end at word boundaries, so a word costs the same
-everywhere and is coded once for each batch of texts. The context counts come from
-all words of the training corpus; the few weights are fitted to a bounded sample.
+everywhere and is coded once for each batch of texts. The context counts, the weights
+and the map are all fitted to every word of the training corpus. Words that begin alike
+share the contexts of their beginning, which is worked on once.
 """
 
 from __future__ import annotations
@@ -26,9 +27,8 @@ from sportlake.session import checkpoint_dir
 CONTEXTS, SLOT_BITS = 4, 20
 #: How often the two longest contexts were seen chooses the weights; steps of the refining map over logits of -LOGITS to LOGITS.
 GATES, STEPS, LOGITS = 64, 64, 12.0
-RATE, BATCH_WORDS = 0.02, 1024
-#: Words whose contexts are counted at once; distinct words, taken by hash, that the weights and the map are fitted to.
-COUNTED_WORDS, FITTED_WORDS = 1 << 16, 500_000
+#: Bytes for each step of the weights; words whose bytes are worked on at once.
+RATE, BATCH_BYTES, BATCH_WORDS = 0.02, 1 << 13, 1 << 16
 #: Counts of at most so many frequent words go to every task; those of all others are joined.
 FREQUENT = 100_000
 CHUNK = (1 << 16, 12 << 20)
@@ -59,7 +59,11 @@ def _count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Bits:
-    """The bits of a list of words, each followed by an end mark, and the slots of their contexts."""
+    """The bits of a list of words, each followed by an end mark, and the slots of their contexts.
+
+    A byte that follows the same beginning in several words is kept once; ``which`` has the
+    kept byte of each byte of the words. Kept bytes are in the order of their hashes.
+    """
 
     def __init__(self, spelled: list[bytes]) -> None:
         data = np.frombuffer(b" ".join(spelled) + b" ", dtype=np.uint8)
@@ -74,15 +78,25 @@ class Bits:
             recent = recent * np.uint64(257) + np.where(self.place >= back, earlier, 0).astype(np.uint64)
             self.contexts.append(words.mix(recent + np.uint64(back << 40)))
         sums, so_far = np.zeros(len(data), dtype=np.uint64), words.mix(self.data + np.uint64(7))
-        sums[1:] = np.cumsum(so_far * words.mix(self.place.astype(np.uint64)))[:-1]
+        sums[1:] = np.cumsum(so_far * words.mix(self.place.astype(np.uint64) + np.uint64(1)))[:-1]
         self.contexts.append(words.mix(sums - np.repeat(sums[self.starts], sizes)))
+        _, kept, self.which = np.unique(words.mix(self.contexts[-1] + self.data), return_index=True, return_inverse=True)
+        self.data, self.contexts = self.data[kept], [c[kept] for c in self.contexts]
+        self.sizes = sizes
+
+    def weights(self, counts: np.ndarray) -> np.ndarray:
+        """How often each kept byte occurs, if the words occur ``counts`` times."""
+        return np.bincount(self.which, np.repeat(counts, self.sizes), minlength=len(self.data))
 
-    def __iter__(self) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
-        """For each bit of a byte: its number, its values and its slots in every context."""
-        for k in range(8):
-            node = ((self.data >> np.uint64(8 - k)) | np.uint64(1 << k)) * np.uint64(0xD6E8FEB86659FD93)
-            slots = [(((c ^ node) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64) for c in self.contexts]
-            yield k, ((self.data >> np.uint64(7 - k)) & np.uint64(1)).astype(np.int64), slots
+    def batches(self) -> Iterator[tuple[slice, int, np.ndarray, list[np.ndarray]]]:
+        """For some kept bytes at a time, and each bit of a byte: which bytes, the bit's number, its values and its slots in every context."""
+        for at in range(0, len(self.data), BATCH_BYTES):
+            some = slice(at, at + BATCH_BYTES)
+            data, contexts = self.data[some], [c[some] for c in self.contexts]
+            for k in range(8):
+                node = ((data >> np.uint64(8 - k)) | np.uint64(1 << k)) * np.uint64(0xD6E8FEB86659FD93)
+                slots = [(((c ^ node) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64) for c in contexts]
+                yield some, k, ((data >> np.uint64(7 - k)) & np.uint64(1)).astype(np.int64), slots
 
 
 def _logits(ones: np.ndarray, zeros: np.ndarray) -> np.ndarray:
@@ -108,28 +122,41 @@ class Mixer:
         for at in range(0, len(spelled), BATCH_WORDS):
             bits = Bits(spelled[at : at + BATCH_WORDS])
             total = np.zeros(len(bits.data))
-            for k, bit, slots in bits:
+            for some, k, bit, slots in bits.batches():
                 gate = self.levels[0][slots[-1]] * 8 + self.levels[1][slots[-2]]
                 x = sum(self.weights[i][gate] * self.logits[i][s] for i, s in enumerate(slots))
                 x = np.clip(x, -LOGITS, LOGITS - 1e-3)
                 one = (1 / (1 + np.exp(-x)) + self.refined[k][((x + LOGITS) * (STEPS / 2 / LOGITS)).astype(np.int64)]) / 2
-                total += np.log10(np.where(bit == 1, one, 1 - one))
-            found.append(np.add.reduceat(total, bits.starts))
+                total[some] += np.log10(np.where(bit == 1, one, 1 - one))
+            found.append(np.add.reduceat(total[bits.which], bits.starts))
         return np.concatenate(found) if found else np.zeros(0)
 
 
+def _word_lists(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], np.ndarray]]:
+    """Words and their counts, up to BATCH_WORDS at a time, however the rows arrive."""
+    spelled, counts = [], []
+    for part in parts:
+        for at in range(0, part.num_rows, BATCH_WORDS):
+            some = part.slice(at, BATCH_WORDS)
+            if len(spelled) + some.num_rows > BATCH_WORDS:
+                yield spelled, np.concatenate(counts)
+                spelled, counts = [], []
+            spelled += some.column(0).to_pylist()
+            counts.append(some.column(1).to_numpy())
+    if spelled:
+        yield spelled, np.concatenate(counts)
+
+
 def _context_counts(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each context slot was followed by a zero or a one, in pieces that can be added up."""
-    tables = np.zeros((2 * CONTEXTS, 1 << SLOT_BITS), dtype=np.float32)
-    for part in parts:
-        spelled, counts = part.column(0).to_pylist(), part.column(1).to_numpy()
-        for at in range(0, len(spelled), COUNTED_WORDS):
-            bits = Bits(spelled[at : at + COUNTED_WORDS])
-            weight = np.repeat(counts[at : at + COUNTED_WORDS], np.diff(np.append(bits.starts, len(bits.data)))).astype(np.float64)
-            for _, bit, slots in bits:
-                for i, s in enumerate(slots):
-                    tables[2 * i : 2 * i + 2] += np.bincount(s + (bit << SLOT_BITS), weight, minlength=2 << SLOT_BITS).reshape(2, -1).astype(np.float32)
-    rows = tables.reshape(-1, 1 << 14)
+    tables = np.zeros((CONTEXTS, 2 << SLOT_BITS))
+    for spelled, counts in _word_lists(parts):
+        bits = Bits(spelled)
+        weight = bits.weights(counts)
+        for some, _, bit, slots in bits.batches():
+            for table, s in zip(tables, slots, strict=True):
+                np.add.at(table, s + (bit << SLOT_BITS), weight[some])
+    rows = tables.astype(np.float32).reshape(-1, 1 << 14)
     used = np.flatnonzero(rows.any(axis=1))
     yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array([rows[i].tobytes() for i in used], pa.binary())], ["piece", "counts"])
 
@@ -152,29 +179,27 @@ def learn(vocabulary: DataFrame) -> Mixer:
         tables, seen = shared.value, 0.0
         weights, slope = np.full((CONTEXTS, GATES), 0.3), np.full((CONTEXTS, GATES), 1e-4)
         refined = np.zeros((2, 8, STEPS))
-        for part in parts:
-            spelled, counts = part.column(0).to_pylist(), part.column(1).to_numpy()
-            for at in range(0, len(spelled), BATCH_WORDS):
-                bits = Bits(spelled[at : at + BATCH_WORDS])
-                weight = np.repeat(counts[at : at + BATCH_WORDS], np.diff(np.append(bits.starts, len(bits.data)))).astype(np.float64)
-                seen += weight.sum()
-                for k, bit, slots in bits:
-                    pairs = [(np.maximum(tables[2 * i + 1][s] - bit, 0), np.maximum(tables[2 * i][s] - (1 - bit), 0)) for i, s in enumerate(slots)]
-                    inputs, gate = [_logits(*x) for x in pairs], _level(*pairs[-1]) * 8 + _level(*pairs[-2])
-                    x = np.clip(sum(weights[i][gate] * y for i, y in enumerate(inputs)), -LOGITS, LOGITS - 1e-3)
-                    error = (bit - 1 / (1 + np.exp(-x))) * weight
-                    total = np.bincount(gate, weight, minlength=GATES) + 1e-9
-                    for i, y in enumerate(inputs):
-                        step = np.bincount(gate, error * y, minlength=GATES) / total
-                        slope[i] += step**2
-                        weights[i] += RATE * step / np.sqrt(slope[i])
-                    cell = ((x + LOGITS) * (STEPS / 2 / LOGITS)).astype(np.int64)
-                    refined[0, k] += np.bincount(cell, weight * bit, minlength=STEPS)
-                    refined[1, k] += np.bincount(cell, weight, minlength=STEPS)
+        for spelled, counts in _word_lists(parts):
+            bits = Bits(spelled)
+            weight_of = bits.weights(counts)
+            seen += weight_of.sum()
+            for some, k, bit, slots in bits.batches():
+                weight, zero = weight_of[some], (1 - bit).astype(np.float32)
+                pairs = [(np.maximum(tables[2 * i + 1][s] - (1 - zero), 0), np.maximum(tables[2 * i][s] - zero, 0)) for i, s in enumerate(slots)]
+                inputs, gate = [_logits(*x) for x in pairs], _level(*pairs[-1]) * 8 + _level(*pairs[-2])
+                x = np.clip(sum(weights[i][gate] * y for i, y in enumerate(inputs)), -LOGITS, LOGITS - 1e-3)
+                error = (bit - 1 / (1 + np.exp(-x))) * weight
+                total = np.bincount(gate, weight, minlength=GATES) + 1e-9
+                for i, y in enumerate(inputs):
+                    step = np.bincount(gate, error * y, minlength=GATES) / total
+                    slope[i] += step**2
+                    weights[i] += RATE * step / np.sqrt(slope[i])
+                cell = ((x + LOGITS) * (STEPS / 2 / LOGITS)).astype(np.int64)
+                refined[0, k] += np.bincount(cell, weight * bit, minlength=STEPS)
+                refined[1, k] += np.bincount(cell, weight, minlength=STEPS)
         yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in (weights * seen, refined)] + [pa.array([seen])], ["weights", "refined", "seen"])
 
-    some = F.pmod(F.xxhash64("word"), F.lit(1 + vocabulary.count() // FITTED_WORDS)) == 0
-    fitted = vocabulary.where(some).select("word", "n").mapInArrow(mixed, "weights binary, refined binary, seen double").collect()  # one small row for each partition
+    fitted = vocabulary.select("word", "n").mapInArrow(mixed, "weights binary, refined binary, seen double").collect()  # one small row for each partition
     seen = sum(r.seen for r in fitted)
     weights = sum((np.frombuffer(r.weights).reshape(CONTEXTS, GATES) for r in fitted), np.zeros((CONTEXTS, GATES))) / max(seen, 1)
     ones, both = sum((np.frombuffer(r.refined).reshape(2, 8, STEPS) for r in fitted), np.zeros((2, 8, STEPS)))

@@ -164,6 +164,16 @@ def test_language_model_counts_and_prefers_the_known(documents):
     assert language_model.score_texts(documents([]), training).collect() == []
 
 
+def test_language_model_is_fitted_to_every_word(spark):
+    """A large vocabulary whose words all have odd hashes fits the weights and the map as any other does."""
+    words = spark.range(1_100_000).select(F.format_string("w%x", F.col("id") * 7919).cast("binary").alias("word"), F.lit(2).cast("long").alias("n"))
+    odd = words.where(F.pmod(F.xxhash64("word"), F.lit(2)) == 1)
+    model = language_model.learn(odd)
+    assert odd.count() > 500_000 and model.weights.any()
+    untrained = language_model.learn(odd.limit(0))
+    assert not np.allclose(model.refined, untrained.refined)
+
+
 def test_each_row_is_read_by_its_own_layout(documents):
     # The chats are made up for the test.
     columns = "conv_id long, turn int, role string, text string, messages array<struct<role:string,content:string>>, prompt string, response string, extra int"
