@@ -8,8 +8,9 @@ count as calls, and a request is called again after a growing wait.
 A store is a folder that all executors share (any that pyarrow can write to):
 
 * ``arrivals/run=R``: one small JSON file per response, written while run R fetches;
-* ``calls/run=R-...``: the same responses as Parquet, gathered when run R ends or, if it
-  was stopped, when the next one ends.
+* ``calls/run=R-...``: the same responses as Parquet, written by the tasks of run R as they
+  go. It counts once the run has ended. Only the arrivals of a stopped run are read again:
+  they are gathered when the next one ends.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CALLS = "feed string, endpoint string, file_name string, call int, http_status int, fetched_at timestamp, body string"
+#: Responses, and characters of their bodies, that a task holds before it writes them as Parquet, too.
+BATCH = (1000, 8 << 20)
 #: Takes a request, as a dict of its columns, and the number of the call (from 1); returns status and body.
 Provider = Callable[[dict, int], tuple[int, str | None]]
 
@@ -57,26 +60,27 @@ class Arrivals:
         with self.files.open_input_stream(path) as file:
             return json.loads(file.read())
 
-    def keep(self, request: dict, call: int, status: int | None, body: str | None) -> None:
+    def keep(self, request: dict, call: int, status: int | None, body: str | None) -> dict:
         record = {c: request[c] for c in ("feed", "endpoint", "file_name")} | {
             "call": call, "http_status": status, "fetched_at": datetime.now(timezone.utc).isoformat(), "body": body}
         unfinished = f"{self.folder}/.{uuid.uuid4().hex}"
         with self.files.open_output_stream(unfinished) as file:
             file.write(json.dumps(record).encode())
         self.files.move(unfinished, self._path(request, call))
+        return record
 
 
-def answer_requests(requests: Iterator[dict], get: Provider, arrivals: Arrivals, most_calls: int, wait: Callable[[int], float]) -> tuple[int, int]:
-    """Call for each request until it is answered or has failed ``most_calls`` times; returns the number of both.
+def answer_requests(requests: Iterator[dict], get: Provider, arrivals: Arrivals, most_calls: int, wait: Callable[[int], float]) -> Iterator[dict]:
+    """Call for each request until it is answered or has failed ``most_calls`` times; gives every response once it is stored.
 
     ``request["calls"]`` says how often it was called in earlier runs. While a request
     waits for its next call, others are served. An ``OSError`` of the provider is a failure.
     """
     waiting: list[tuple[float, int, int, dict]] = []
-    answered = given_up = order = 0
+    order = 0
 
-    def serve(request: dict, n: int) -> None:
-        nonlocal answered, given_up, order
+    def serve(request: dict, n: int) -> dict:
+        nonlocal order
         call = request["calls"] + n
         stored = arrivals.find(request, call)
         if stored is None:
@@ -84,27 +88,39 @@ def answer_requests(requests: Iterator[dict], get: Provider, arrivals: Arrivals,
                 status, body = get(request, call)
             except OSError:
                 status, body = None, None
-            arrivals.keep(request, call, status, body)
-        else:
-            status, body = stored["http_status"], stored["body"]
-        if is_answer(status, body):
-            answered += 1
-        elif n == most_calls:
-            given_up += 1
+            record = arrivals.keep(request, call, status, body)
         else:
+            record = stored
+        if not is_answer(record["http_status"], record["body"]) and n < most_calls:
             order += 1
             heapq.heappush(waiting, (time.monotonic() + (wait(n) if stored is None else 0), order, n + 1, request))
+        return record
 
     for request in requests:
         while waiting and waiting[0][0] <= time.monotonic():
             _, _, n, due = heapq.heappop(waiting)
-            serve(due, n)
-        serve(request, 1)
+            yield serve(due, n)
+        yield serve(request, 1)
     while waiting:
         at, _, n, due = heapq.heappop(waiting)
         time.sleep(max(0.0, at - time.monotonic()))
-        serve(due, n)
-    return answered, given_up
+        yield serve(due, n)
+
+
+def _batches(records: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+    """Stored responses as rows of ``CALLS``."""
+    text = lambda value: None if value is None else value.encode(errors="replace")
+    schema = pa.schema([("feed", pa.string()), ("endpoint", pa.string()), ("file_name", pa.string()), ("call", pa.int32()),
+                        ("http_status", pa.int32()), ("fetched_at", pa.timestamp("us", "UTC")), ("body", pa.string())])
+    rows, size = [], 0
+    for record in records:
+        rows.append(record | {"fetched_at": datetime.fromisoformat(record["fetched_at"]), "body": text(record["body"])})
+        size += len(record["body"] or "")
+        if len(rows) == BATCH[0] or size >= BATCH[1]:
+            yield pa.RecordBatch.from_pylist(rows, schema)
+            rows, size = [], 0
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows, schema)
 
 
 def _names(spark: SparkSession, folder: str) -> set[str]:
@@ -133,17 +149,17 @@ def stored_calls(spark: SparkSession, store: str) -> DataFrame:
 
 
 def gather_arrivals(spark: SparkSession, store: str) -> None:
-    """Turn the arrivals of all runs so far into Parquet, each run once.
+    """Turn the arrivals of stopped runs into Parquet, each run once.
 
     A task of a stopped run may have stored an answer after the next run had read
-    the store, so what is already answered is left out.
+    the store, so a second answer to a request is left out.
     """
     gathered = _gathered_runs(spark, store)
     for run in sorted(_names(spark, f"{store}/arrivals") - gathered.keys()):
-        answered = _read_runs(spark, f"{store}/calls", "parquet", gathered.values()).where(_answers()).select("file_name")
+        answered = _read_runs(spark, f"{store}/calls", "parquet", gathered.values()).where(_answers()).select(F.col("file_name").alias("answered"))
         arrived = _read_runs(spark, f"{store}/arrivals", "json", [run])
         gathered[run] = f"{run}-{uuid.uuid4().hex[:8]}"
-        arrived.join(answered, "file_name", "left_anti").write.parquet(f"{store}/calls/{gathered[run]}")
+        arrived.join(answered, _answers() & (F.col("file_name") == F.col("answered")), "left_anti").write.parquet(f"{store}/calls/{gathered[run]}")
 
 
 def _answers() -> Column:
@@ -175,15 +191,15 @@ def fetch_requests(requests: DataFrame, get: Provider, store: str, concurrency:
     """
     spark, wait = requests.sparkSession, wait or growing_wait()
     pending = unanswered(spark, requests, store).drop("last_status")
-    folder = f"{store}/arrivals/run={datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
+    name = f"run={datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
+    folder = f"{store}/arrivals/{name}"
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(path)
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for part in parts for row in part.to_pylist())
-        counts = answer_requests(rows, get, Arrivals(folder), most_calls, wait)
-        yield pa.RecordBatch.from_arrays([pa.array([n], pa.int64()) for n in counts], ["answered", "given_up"])
+        yield from _batches(answer_requests(rows, get, Arrivals(folder), most_calls, wait))
 
-    pending.repartition(concurrency).mapInArrow(run, "answered long, given_up long").collect()
+    pending.repartition(concurrency).mapInArrow(run, CALLS).write.parquet(f"{store}/calls/{name}-{uuid.uuid4().hex[:8]}")
     gather_arrivals(spark, store)
     return fetched(spark, store)

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from sportlake.plans import fetching
 from sportlake.plans.fetching import fetch_requests, fetched, unanswered
 
 
@@ -85,6 +86,29 @@ def test_a_later_run_goes_on_where_calls_failed(spark, tmp_path):
     assert fetch_requests(asked.limit(0), get, f"{tmp_path}/none").collect() == []
 
 
+def test_a_finished_run_reads_no_arrival_again(spark, tmp_path, monkeypatch):
+    kinds, read = [], fetching._read_runs
+    monkeypatch.setattr(fetching, "_read_runs", lambda spark, folder, kind, names: kinds.extend(kind for _ in names) or read(spark, folder, kind, names))
+    asked, store = requests(spark, 12), f"{tmp_path}/store"
+    check(fetch_requests(asked, provider(tmp_path), store, wait=lambda n: 0), 12)
+    assert "json" not in kinds
+    made = {(r.endpoint, r.call): r.http_status for r in fetching.stored_calls(spark, store).collect()}
+    assert len(made) == sum(calls(tmp_path).values()) and made["lookup/7", 3] == 404 and made["lookup/2", 1] == 503
+
+
+def test_failures_of_a_stopped_run_stay_known(spark, tmp_path):
+    asked, store = requests(spark, 12), f"{tmp_path}/store"
+    get = provider(tmp_path, deadly=(11,))
+    while True:
+        try:
+            fetch_requests(asked, get, store, concurrency=1, most_calls=1)
+            break
+        except Exception as error:
+            assert "the task dies here" in str(error)
+    check(fetch_requests(asked, get, store, wait=lambda n: 0), 12)
+    assert fetching.stored_calls(spark, store).count() == sum(calls(tmp_path).values())
+
+
 @pytest.mark.parametrize("n,seconds", [(1, 1), (3, 4), (30, 60)])
 def test_waits_grow_to_a_limit(n, seconds):
     from sportlake.plans.fetching import growing_wait
