@@ -126,21 +126,22 @@ FROM tm GROUP BY event_id HAVING count(DISTINCT source_file) >= 2
 
 
 def orphan_match_records(matches: DataFrame, timeline: DataFrame, stats: DataFrame) -> DataFrame:
-    """Incident and statistic rows whose match id no schedule knows."""
-    known = matches.select("event_id").distinct()
+    """Incident and statistic rows whose match id no schedule knows.
 
-    def orphans(df: DataFrame, feed: str) -> DataFrame:
-        ids = df.select("event_id").where(F.col("event_id").isNotNull())
-        return ids.join(known, "event_id", "left_anti").groupBy("event_id").agg(F.count("*").alias("rows")).select(
-            F.lit(feed).alias("feed"), "event_id", "rows"
-        )
-
-    return orphans(timeline, "timeline").unionByName(orphans(stats, "stats"))
+    All three tables are counted by match id in one aggregation, so only ids and counts are shuffled.
+    """
+    feeds = {"matches": matches, "timeline": timeline, "stats": stats}
+    ids = [rows.select("event_id", *[F.lit(int(feed == own)).alias(feed) for feed in feeds]) for own, rows in feeds.items()]
+    counted = reduce(DataFrame.unionByName, ids).where("event_id IS NOT NULL").groupBy("event_id").agg(*[F.sum(feed).alias(feed) for feed in feeds])
+    rows = F.explode(F.create_map(F.lit("timeline"), "timeline", F.lit("stats"), "stats")).alias("feed", "rows")
+    return counted.where("matches = 0").select("event_id", rows).where("rows > 0").select("feed", "event_id", "rows")
 
 
 def orphan_match_records_from(spark: SparkSession, root: str) -> DataFrame:
-    t = FB.football_tables(spark, root)
-    return orphan_match_records(t["matches"], t["timeline"], t["stats"])
+    """The loaders' incident rows are told apart by hashes of the whole row, which are all that is shuffled of them."""
+    t = FB.keyed_tables(spark, root)
+    timeline = t["timeline"].select("event_id", *_row_keys({c: F.col(c) for c in t["timeline"].columns}, "row")).distinct()
+    return orphan_match_records(t["matches"], timeline, t["stats"])
 
 
 ORPHAN_MATCH_RECORDS_SQL = f"""

@@ -48,3 +48,9 @@ def test_payload_shapes(spark):
 def test_quarantine_job_writes_rows(spark, odd):
     out = Q.quarantine_bad_records_job(spark, odd)
     assert out.count() == Q.quarantine_bad_records(spark, odd).count() > 0
+
+
+def test_orphans_are_counted_without_shuffling_whole_incidents(spark, sf0001, capsys):
+    Q.orphan_match_records_from(spark, sf0001).explain()
+    exchanges = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
+    assert exchanges and not any("timeline_detail" in line or "comment" in line for line in exchanges)
