@@ -68,6 +68,25 @@ def test_a_delivery_does_not_differ_from_itself(spark, sf0001):
     assert records.count() > 0 and D.schedule_changes(records, records).count() == 0
 
 
+def test_a_delivered_file_computes_only_its_match_anew(spark, sf0001, tmp_path):
+    store = f"{tmp_path}/store"
+    D.replace_football_tables({feed: D.read_feed(spark, sf0001, feed) for feed in D.ENTITY_TABLES}, D.NewVersion(spark, store, buckets=1))
+    tables = D.read_tables(spark, store)
+    mart = tables["team_performance_metrics"]
+    loaded = tables["event_stats"].join(mart.select("event_id"), "event_id", "left_semi")
+    event, file = loaded.orderBy("event_id", "source_file").select("event_id", "source_file").first()
+    concerned = {event} | {r.event_id for r in loaded.where(loaded.source_file == file).collect()}
+    marked = D.NewVersion(spark, store)
+    marked.write(mart.withColumn("score", D.F.lit(-1.0)), "team_performance_metrics", "event_id")  # made up: only copied rows keep it
+    marked.commit()
+
+    delivery = [(1, f"file:/new/{file.rsplit('/', 1)[-1]}", json.dumps({"lookup": [STATISTIC | {"idEvent": str(event)}]}))]
+    after = D.apply_file_delivery(spark.createDataFrame(delivery, "file_id bigint, file_uri string, content string"), store).collect()
+    assert len(after) == mart.count()
+    assert {r.event_id for r in after if r.score != -1.0 or r.score is None} == concerned
+    assert {r.Fouls for r in after if r.event_id == event and r.homeaway == "home"} == {11.0}
+
+
 def test_odds_match_all_possible_endings():
     played = [(1, "1", "2", 1.0), (2, "2", "3", 0.0), (3, "3", "1", -2.0), (4, "3", "2", 1.0)]
     left = [(5, "2", "1"), (6, "1", "3"), (7, "2", "3")]

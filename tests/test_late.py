@@ -46,3 +46,11 @@ def test_bodies_of_skipped_files_pass_no_shuffle(spark, sf001):
     bits = late.key_bits(ok.join(loaded, "file_name", "left_anti"), late.F.xxhash64("payload_id"))
     assert late.rows_by_bits(ok, bits, "payload_id").count() <= 2
     assert {r.file_name for r in pending_files(payloads, loaded).collect()} <= {r.file_name for r in one.collect()}
+
+
+@pytest.mark.parametrize("words", [1, 1 << 18])
+def test_rows_without_keys_equal_an_anti_join(spark, monkeypatch, words):
+    monkeypatch.setattr(late, "WORDS", words)
+    rows = spark.createDataFrame([(i % 500, f"body {i}") for i in range(2000)] + [(None, "none")], "id long, body string")
+    keys = spark.createDataFrame([(i,) for i in (3, 3, 77, 499, 9999, None)], "id int")
+    assert spark_rows(late.rows_without_keys(rows, keys, "id")) == spark_rows(rows.join(keys, "id", "left_anti"))
